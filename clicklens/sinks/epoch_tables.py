@@ -1,0 +1,65 @@
+"""A table written once per micro-batch, partitioned by the batch's epoch id.
+
+A micro-batch writes only its own ``epoch=<n>`` partition, in overwrite mode,
+so running the same epoch again (after a failure or a restart) replaces its
+rows instead of adding them twice.  Readers reduce the partitions to the
+current table in one of three ways:
+
+* ``add``: rows are deltas and the table is their sum per key (upsert-add);
+* ``overwrite``: rows are new values and the latest epoch wins per key;
+* ``replace_group``: rows of a group replace the group's earlier rows.
+
+Reads made while processing epoch ``n`` look only at epochs below ``n``, so a
+partial write of ``n`` itself is never seen.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+@dataclass(frozen=True)
+class EpochTable:
+    path: str
+    schema: StructType
+    keys: tuple[str, ...] = ()
+    mode: str = "append"  # append | add | overwrite | replace_group
+    value: str | None = None
+
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType(list(self.schema.fields) + [StructField("epoch", LongType())])
+
+    def create(self, spark: SparkSession) -> None:
+        """Make sure the table exists (an empty partition below every epoch)."""
+        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/epoch=-1")
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch)}")
+
+    def raw(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
+        df = spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(self.path)
+        if before_epoch is not None:
+            df = df.where(F.col("epoch") < int(before_epoch))
+        return df
+
+    def read(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
+        """The current table (as of ``before_epoch`` when given)."""
+        df = self.raw(spark, before_epoch)
+        keys = list(self.keys)
+        if self.mode == "append":
+            return df.select(*self.schema.names)
+        if self.mode == "add":
+            return df.groupBy(*keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+        if self.mode == "overwrite":
+            return df.groupBy(*keys).agg(F.max_by(self.value, "epoch").alias(self.value))
+        if self.mode == "replace_group":
+            latest = F.max("epoch").over(Window.partitionBy(*keys))
+            return df.withColumn("_latest", latest).where(F.col("epoch") == F.col("_latest")).select(
+                *self.schema.names
+            )
+        raise ValueError(f"unknown mode {self.mode}")
