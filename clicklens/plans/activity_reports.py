@@ -33,3 +33,66 @@ def approx_visit_length_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 def actions_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "user_visit_action")
     return quality.actions_data_quality(raw, inputs.users(spark, base_dir), inputs.cities(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the exact reports above.
+from clicklens.plans.sql_common import ACTIONS_CTE, summary_cte  # noqa: E402
+
+_KINDS = """count(*) FILTER (WHERE search_keyword IS NOT NULL)::BIGINT AS search_count,
+  count(*) FILTER (WHERE click_category_id IS NOT NULL)::BIGINT AS click_count,
+  count(*) FILTER (WHERE order_category_ids IS NOT NULL)::BIGINT AS order_count,
+  count(*) FILTER (WHERE pay_category_ids IS NOT NULL)::BIGINT AS pay_count"""
+
+HOURLY_ACTION_VOLUME_SQL = f"""WITH {ACTIONS_CTE}
+SELECT CAST(action_time AS DATE) AS day, hour(action_time)::INTEGER AS hour, count(*)::BIGINT AS action_count,
+  {_KINDS},
+  count(DISTINCT session_id)::BIGINT AS session_count, count(DISTINCT user_id)::BIGINT AS user_count
+FROM actions WHERE action_time IS NOT NULL GROUP BY ALL"""
+
+USER_SESSION_PROFILE_SQL = f"""WITH {ACTIONS_CTE}, {summary_cte('summary', 'TRUE')},
+per_user AS (
+  SELECT user_id, count(*) AS action_count, {_KINDS},
+    min(action_time) AS first_seen, max(action_time) AS last_seen
+  FROM actions WHERE action_time IS NOT NULL GROUP BY user_id
+),
+sessions AS (SELECT user_id, count(*) AS session_count, sum(visit_length) AS total FROM summary GROUP BY user_id)
+SELECT coalesce(p.user_id, s.user_id) AS user_id,
+  coalesce(s.session_count, 0)::BIGINT AS session_count, coalesce(p.action_count, 0)::BIGINT AS action_count,
+  coalesce(p.search_count, 0)::BIGINT AS search_count, coalesce(p.click_count, 0)::BIGINT AS click_count,
+  coalesce(p.order_count, 0)::BIGINT AS order_count, coalesce(p.pay_count, 0)::BIGINT AS pay_count,
+  coalesce(s.total, 0)::BIGINT AS total_visit_seconds, p.first_seen, p.last_seen
+FROM per_user p FULL JOIN sessions s ON p.user_id = s.user_id"""
+
+KEYWORD_SESSION_COUNTS_SQL = f"""WITH {ACTIONS_CTE},
+kw AS (
+  SELECT lower(regexp_replace(regexp_replace(search_keyword, '\\s+', ' ', 'g'), '^ | $', '', 'g')) AS keyword,
+    session_id, user_id
+  FROM actions WHERE search_keyword IS NOT NULL
+)
+SELECT keyword, count(*)::BIGINT AS search_count, count(DISTINCT session_id)::BIGINT AS session_count,
+  count(DISTINCT user_id)::BIGINT AS user_count
+FROM kw WHERE keyword <> '' GROUP BY keyword"""
+
+ACTIONS_DATA_QUALITY_SQL = f"""WITH {ACTIONS_CTE},
+raw AS (
+  SELECT v.*,
+    CASE WHEN regexp_full_match(v.action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN TRY_STRPTIME(v.action_time, '%Y-%m-%d %H:%M:%S') END AS ts,
+    v.user_id IN (SELECT user_id FROM user_info) AS known_user,
+    coalesce(v.city_id IN (SELECT city_id FROM city_info), FALSE) AS known_city
+  FROM user_visit_action v
+),
+dups AS (
+  SELECT date, sum(n - 1) AS repeated FROM (
+    SELECT date, count(*) AS n FROM user_visit_action GROUP BY ALL
+  ) GROUP BY date
+)
+SELECT date, count(*)::BIGINT AS row_count,
+  (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM user_visit_action u WHERE u.date IS NOT DISTINCT FROM raw.date
+     GROUP BY u.date, u.user_id, u.session_id, u.page_id, u.action_time, u.search_keyword, u.click_category_id,
+              u.click_product_id, u.order_category_ids, u.order_product_ids, u.pay_category_ids, u.pay_product_ids, u.city_id))::BIGINT AS repeated_rows,
+  count(*) FILTER (WHERE ts IS NULL)::BIGINT AS bad_time_rows,
+  count(*) FILTER (WHERE NOT coalesce(known_user, FALSE))::BIGINT AS unknown_user_rows,
+  count(*) FILTER (WHERE NOT known_city)::BIGINT AS unknown_city_rows,
+  count(*) FILTER (WHERE ts IS NOT NULL AND strftime(ts, '%Y-%m-%d') <> date)::BIGINT AS misfiled_rows
+FROM raw GROUP BY date"""

@@ -148,3 +148,128 @@ def top10_session(
 
 def category_conversion_rates(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
     return cat.category_conversion_rates(inputs.actions(spark, base_dir), params)
+
+
+# Reference SQL (DuckDB) for the reports above, with default parameters.
+from clicklens.plans.sql_common import (  # noqa: E402
+    ACTIONS_CTE,
+    COHORT_CTES,
+    PAGE_RANGE,
+    SESSION_RANGE,
+    STEP_BUCKET_SQL,
+    VISIT_BUCKET_SQL,
+    events_cte,
+    share_columns,
+    summary_cte,
+)
+
+NORMALIZE_ACTIONS_SQL = f"WITH {ACTIONS_CTE} SELECT * FROM actions"
+
+SESSION_SUMMARY_SQL = f"WITH {ACTIONS_CTE}, {summary_cte('summary', 'TRUE')} SELECT * FROM summary"
+
+SESSION_USERS_SQL = f"WITH {COHORT_CTES} SELECT * FROM session_users"
+
+SESSION_COHORT_SQL = f"WITH {COHORT_CTES} SELECT * FROM cohort"
+
+SESSION_STAT_RATIO_SQL = f"""WITH {COHORT_CTES}
+SELECT '{DEFAULT_TASK_ID}' AS task_id, count(*)::BIGINT AS session_count,
+  {share_columns()}
+FROM cohort"""
+
+VISIT_LENGTH_HISTOGRAM_SQL = f"""WITH {COHORT_CTES},
+names AS (SELECT * FROM (VALUES ('1s_3s'), ('4s_6s'), ('7s_9s'), ('10s_30s'), ('30s_60s'), ('1m_3m'),
+                                ('3m_10m'), ('10m_30m'), ('30m')) AS t(bucket)),
+counts AS (SELECT {VISIT_BUCKET_SQL} AS bucket, count(*) AS n FROM cohort GROUP BY 1)
+SELECT names.bucket, coalesce(n, 0)::BIGINT AS session_count FROM names LEFT JOIN counts USING (bucket)"""
+
+STEP_LENGTH_HISTOGRAM_SQL = f"""WITH {COHORT_CTES},
+names AS (SELECT * FROM (VALUES ('1_3'), ('4_6'), ('7_9'), ('10_30'), ('30_60'), ('60')) AS t(bucket)),
+counts AS (SELECT {STEP_BUCKET_SQL} AS bucket, count(*) AS n FROM cohort GROUP BY 1)
+SELECT names.bucket, coalesce(n, 0)::BIGINT AS session_count FROM names LEFT JOIN counts USING (bucket)"""
+
+COHORT_FUNNEL_COUNTS_SQL = f"""WITH {COHORT_CTES}
+SELECT (SELECT count(*) FROM range_summary)::BIGINT AS range_sessions,
+       (SELECT count(*) FROM session_users)::BIGINT AS known_user_sessions,
+       (SELECT count(*) FROM cohort)::BIGINT AS cohort_sessions,
+       (SELECT count(*) FROM cohort WHERE visit_length = 0)::BIGINT AS zero_length_sessions"""
+
+SESSION_RATIO_BY_SEX_SQL = f"""WITH {COHORT_CTES}
+SELECT sex, count(*)::BIGINT AS session_count,
+  {share_columns()}
+FROM cohort GROUP BY sex"""
+
+SESSION_STAT_RATIO_BY_DAY_SQL = f"""WITH {ACTIONS_CTE},
+{summary_cte('day_summary', SESSION_RANGE, 'date, session_id')},
+day_cohort AS (
+  SELECT s.* FROM day_summary s JOIN user_info u USING (user_id) WHERE u.age BETWEEN 20 AND 50
+)
+SELECT date AS day, count(*)::BIGINT AS session_count,
+  {share_columns()}
+FROM day_cohort GROUP BY date"""
+
+SESSIONS_PER_HOUR_SQL = f"""WITH {COHORT_CTES}
+SELECT CAST(start_time AS DATE) AS day, hour(start_time)::INTEGER AS hour, count(*)::BIGINT AS session_count
+FROM cohort GROUP BY ALL"""
+
+SAMPLE_QUOTAS_SQL = f"""WITH {COHORT_CTES},
+per_hour AS (
+  SELECT CAST(start_time AS DATE) AS day, hour(start_time)::INTEGER AS hour, count(*) AS n_h FROM cohort GROUP BY ALL
+),
+days AS (SELECT count(DISTINCT day) AS d FROM per_hour),
+with_day AS (SELECT *, sum(n_h) OVER (PARTITION BY day) AS n_d FROM per_hour)
+SELECT day, hour, n_h::BIGINT AS hour_sessions, n_d::BIGINT AS day_sessions,
+  least(n_h, (n_h * (100 // (SELECT d FROM days))) // n_d + 1)::BIGINT AS quota
+FROM with_day"""
+
+_COHORT_EVENTS = f"""{COHORT_CTES},
+cohort_actions AS (
+  SELECT a.* FROM actions a
+  WHERE a.action_time IS NOT NULL AND a.{SESSION_RANGE.replace(' AND ', ' AND a.')}
+    AND a.session_id IN (SELECT session_id FROM cohort)
+),
+{events_cte('events', 'cohort_actions')},
+scorecard AS (
+  SELECT category_id,
+    count(*) FILTER (WHERE kind = 'click')::BIGINT AS click_count,
+    count(*) FILTER (WHERE kind = 'order')::BIGINT AS order_count,
+    count(*) FILTER (WHERE kind = 'pay')::BIGINT AS pay_count
+  FROM events GROUP BY category_id
+),
+top AS (
+  SELECT * FROM scorecard
+  ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id ASC LIMIT 10
+),
+session_clicks AS (
+  SELECT category_id, session_id, count(*)::BIGINT AS click_count FROM events WHERE kind = 'click' GROUP BY ALL
+)"""
+
+CATEGORY_EVENTS_SQL = f"WITH {_COHORT_EVENTS} SELECT session_id, category_id, kind FROM events"
+
+CATEGORY_SCORECARD_SQL = f"WITH {_COHORT_EVENTS} SELECT * FROM scorecard"
+
+TOP10_CATEGORY_SQL = f"""WITH {_COHORT_EVENTS}
+SELECT '{DEFAULT_TASK_ID}' AS task_id, category_id, click_count, order_count, pay_count FROM top"""
+
+CATEGORY_SESSION_CLICKS_SQL = f"WITH {_COHORT_EVENTS} SELECT * FROM session_clicks"
+
+TOP10_SESSION_SQL = f"""WITH {_COHORT_EVENTS},
+ranked AS (
+  SELECT category_id, session_id, click_count,
+    row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id ASC)::INTEGER AS order_rn
+  FROM session_clicks WHERE category_id IN (SELECT category_id FROM top)
+)
+SELECT '{DEFAULT_TASK_ID}' AS task_id, category_id, order_rn, session_id, click_count FROM ranked WHERE order_rn <= 10"""
+
+CATEGORY_CONVERSION_RATES_SQL = f"""WITH {ACTIONS_CTE},
+ranged AS (SELECT * FROM actions WHERE {PAGE_RANGE}),
+{events_cte('events', 'ranged', keep='')},
+score AS (
+  SELECT category_id,
+    count(*) FILTER (WHERE kind = 'click')::BIGINT AS click_count,
+    count(*) FILTER (WHERE kind = 'order')::BIGINT AS order_count,
+    count(*) FILTER (WHERE kind = 'pay')::BIGINT AS pay_count
+  FROM events GROUP BY category_id
+)
+SELECT *, CASE WHEN click_count > 0 THEN order_count / click_count END AS order_rate,
+          CASE WHEN order_count > 0 THEN pay_count / order_count END AS pay_rate
+FROM score"""
