@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ORDER = [F.col("action_time"), F.col("page_id")]
+
+
+def _order():
+    """Within a session: action time, then page."""
+    return [F.col("action_time"), F.col("page_id")]
 
 
 def page_transitions(actions: DataFrame, *extra_keys: str) -> DataFrame:
@@ -21,7 +25,7 @@ def page_transitions(actions: DataFrame, *extra_keys: str) -> DataFrame:
     only formed inside each part.
     """
     keys = ["session_id", *extra_keys]
-    w = Window.partitionBy(*keys).orderBy(*_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*_order())
     paired = actions.select(
         *keys,
         F.row_number().over(w).alias("seq"),
@@ -135,13 +139,13 @@ def page_transition_matrix(transitions: DataFrame) -> DataFrame:
 
 def landing_page_counts(actions: DataFrame) -> DataFrame:
     """Sessions by the page of their first action (a min over (time, page), no window)."""
-    first = actions.groupBy("session_id").agg(F.min(F.struct(*_ORDER)).alias("_first"))
+    first = actions.groupBy("session_id").agg(F.min(F.struct(*_order())).alias("_first"))
     return first.groupBy(F.col("_first.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("session_count"))
 
 
 def exit_page_rates(actions: DataFrame) -> DataFrame:
     """Per page: views, sessions ending on it and their ratio."""
-    last = actions.groupBy("session_id").agg(F.max(F.struct(*_ORDER)).alias("_last"))
+    last = actions.groupBy("session_id").agg(F.max(F.struct(*_order())).alias("_last"))
     exits = last.groupBy(F.col("_last.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("exit_count"))
     views = actions.groupBy("page_id").agg(F.count(F.lit(1)).alias("view_count"))
     return views.join(exits, "page_id", "left").select(
@@ -154,7 +158,7 @@ def exit_page_rates(actions: DataFrame) -> DataFrame:
 
 def session_page_paths(actions: DataFrame) -> DataFrame:
     """The page of every action of each session, in time order."""
-    paths = actions.groupBy("session_id").agg(F.array_sort(F.collect_list(F.struct(*_ORDER))).alias("_steps"))
+    paths = actions.groupBy("session_id").agg(F.array_sort(F.collect_list(F.struct(*_order()))).alias("_steps"))
     return paths.select(
         "session_id",
         F.transform("_steps", lambda s: s["page_id"]).alias("pages"),
