@@ -57,50 +57,48 @@ def parse_action_time(col: Column) -> Column:
     return F.try_to_timestamp(col, F.lit(ACTION_TIME_PATTERN))
 
 
-def id_list(col: Column) -> Column:
-    """Split a comma list of ids into ``array<bigint>``.
+def id_list(name: str) -> Column:
+    """Split the comma list in column ``name`` into ``array<bigint>``.
 
     NULL or an empty string gives NULL; elements are trimmed and read as
     64-bit integers, and empty or non-integer elements are dropped while
-    order and repeats are kept.
+    order and repeats are kept.  Built from one SQL expression, which is
+    parsed once instead of assembled from many column calls.
     """
-    parts = F.transform(F.split(col, ","), lambda e: F.trim(e))
-    ints = F.transform(
-        F.filter(parts, lambda e: e.rlike(_INTEGER_TEXT)),
-        lambda e: e.try_cast("bigint"),
-    )
-    return F.when(col.isNull() | (col == ""), F.lit(None)).otherwise(
-        F.filter(ints, lambda e: e.isNotNull())
+    c = f"`{name}`"
+    return F.expr(
+        f"CASE WHEN {c} IS NULL OR {c} = '' THEN NULL ELSE "
+        f"filter(transform(filter(transform(split({c}, ','), e -> trim(e)), e -> e rlike '{_INTEGER_TEXT}'), "
+        f"e -> try_cast(e AS BIGINT)), e -> e IS NOT NULL) END"
     )
 
 
-def _bucket(value: Column, buckets) -> Column:
-    expr = None
+def _bucket_sql(value: str, buckets) -> str:
+    parts = []
     for name, low, high in buckets:
-        cond = value >= low if high is None else value.between(low, high)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+        cond = f"{value} >= {low}" if high is None else f"{value} BETWEEN {low} AND {high}"
+        parts.append(f"WHEN {cond} THEN '{name}'")
+    return "CASE " + " ".join(parts) + " END"
 
 
-def visit_bucket(seconds: Column) -> Column:
-    """Name of the visit-length bucket, NULL for zero seconds."""
-    return _bucket(seconds, VISIT_BUCKETS)
+def visit_bucket(seconds: str) -> Column:
+    """Name of the visit-length bucket of column ``seconds``, NULL for zero seconds."""
+    return F.expr(_bucket_sql(f"`{seconds}`", VISIT_BUCKETS))
 
 
-def step_bucket(steps: Column) -> Column:
-    """Name of the step-length bucket."""
-    return _bucket(steps, STEP_BUCKETS)
+def step_bucket(steps: str) -> Column:
+    """Name of the step-length bucket of column ``steps``."""
+    return F.expr(_bucket_sql(f"`{steps}`", STEP_BUCKETS))
 
 
-def rounded_share(count: Column, total: Column) -> Column:
-    """``count / total`` rounded half up to two decimals from the exact fraction.
+def rounded_share(count: str, total: str) -> Column:
+    """``count / total`` (column names) rounded half up to two decimals from the exact fraction.
 
     Integer arithmetic (``floor((200 n + t) / 2t) / 100``) avoids the binary
     rounding of ``round(n / t, 2)``; an empty total gives 0.0.
     """
-    n = count.cast("bigint")
-    t = total.cast("bigint")
-    return F.when(t > 0, F.floor((n * 200 + t) / (t * 2)) / 100.0).otherwise(F.lit(0.0))
+    n, t = f"CAST(`{count}` AS BIGINT)", f"CAST(`{total}` AS BIGINT)"
+    return F.expr(f"CASE WHEN {t} > 0 THEN ({n} * 200 + {t}) div ({t} * 2) / 100.0D ELSE 0.0D END")
 
 
 def area_level(area: Column, levels: dict[str, str] | None = None) -> Column:

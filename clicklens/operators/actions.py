@@ -45,7 +45,7 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
         F.nullif(F.col("search_keyword"), F.lit("")).alias("search_keyword"),
         F.nullif(F.col("click_category_id"), F.lit(-1)).alias("click_category_id"),
         F.nullif(F.col("click_product_id"), F.lit(-1)).alias("click_product_id"),
-        *[id_list(F.col(c)).alias(c) for c in ID_LIST_COLUMNS],
+        *[id_list(c).alias(c) for c in ID_LIST_COLUMNS],
         F.col("city_id"),
     )
 

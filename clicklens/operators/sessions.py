@@ -135,26 +135,30 @@ def session_cohort(actions: DataFrame, users: DataFrame, params: TaskParams) ->
 
 def length_depth_counts(sessions: DataFrame, *group_cols: str) -> DataFrame:
     """Session count and per-bucket counts, optionally per group."""
+    named = sessions.select(
+        *group_cols,
+        visit_bucket("visit_length").alias("_visit"),
+        step_bucket("step_length").alias("_step"),
+    )
     aggs = [F.count(F.lit(1)).alias("session_count")]
-    for name, low, high in VISIT_BUCKETS:
-        aggs.append(F.count_if(visit_bucket(F.col("visit_length")) == name).alias(f"visit_length_{name}_n"))
-    for name, low, high in STEP_BUCKETS:
-        aggs.append(F.count_if(step_bucket(F.col("step_length")) == name).alias(f"step_length_{name}_n"))
+    for name, _, _ in VISIT_BUCKETS:
+        aggs.append(F.count_if(F.col("_visit") == name).alias(f"visit_length_{name}_n"))
+    for name, _, _ in STEP_BUCKETS:
+        aggs.append(F.count_if(F.col("_step") == name).alias(f"step_length_{name}_n"))
     if group_cols:
-        return sessions.groupBy(*group_cols).agg(*aggs)
-    return sessions.agg(*aggs)
+        return named.groupBy(*group_cols).agg(*aggs)
+    return named.agg(*aggs)
 
 
 def _shares(counts: DataFrame, *lead: Column) -> DataFrame:
-    total = F.col("session_count")
     shares = [
-        rounded_share(F.col(f"visit_length_{name}_n"), total).alias(f"visit_length_{name}_ratio")
+        rounded_share(f"visit_length_{name}_n", "session_count").alias(f"visit_length_{name}_ratio")
         for name, _, _ in VISIT_BUCKETS
     ] + [
-        rounded_share(F.col(f"step_length_{name}_n"), total).alias(f"step_length_{name}_ratio")
+        rounded_share(f"step_length_{name}_n", "session_count").alias(f"step_length_{name}_ratio")
         for name, _, _ in STEP_BUCKETS
     ]
-    return counts.select(*lead, total.cast("bigint").alias("session_count"), *shares)
+    return counts.select(*lead, F.col("session_count").cast("bigint").alias("session_count"), *shares)
 
 
 def session_stat_ratio(cohort: DataFrame, task_id: str) -> DataFrame:
@@ -177,7 +181,7 @@ def _histogram(cohort: DataFrame, buckets, value_col: str, bucket_fn) -> DataFra
     spark = cohort.sparkSession
     names = spark.createDataFrame([(n, i) for i, (n, _, _) in enumerate(buckets)], "bucket string, pos int")
     counts = (
-        cohort.select(bucket_fn(F.col(value_col)).alias("bucket"))
+        cohort.select(bucket_fn(value_col).alias("bucket"))
         .where(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n"))

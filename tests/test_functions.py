@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 from clicklens.functions import columns as C
 
 
-def _eval(spark, values, fn, ddl="v string"):
+def _eval(spark, values, fn, ddl="v string", by_name=False):
     df = spark.createDataFrame([(v,) for v in values], ddl)
-    return [r[0] for r in df.select(fn(F.col("v"))).collect()]
+    return [r[0] for r in df.select(fn("v" if by_name else F.col("v"))).collect()]
 
 
 def test_action_time_accepts_unpadded_hour_only_form(spark):
@@ -27,7 +27,7 @@ def test_action_time_accepts_unpadded_hour_only_form(spark):
 
 
 def test_id_list_trims_drops_junk_and_keeps_repeats(spark):
-    out = _eval(spark, ["1,2,3", "5, 6", "7,7,", "", None, "x,8", " , ", "99999999999999999999,4", "+3,-2"], C.id_list)
+    out = _eval(spark, ["1,2,3", "5, 6", "7,7,", "", None, "x,8", " , ", "99999999999999999999,4", "+3,-2"], C.id_list, by_name=True)
     assert out == [[1, 2, 3], [5, 6], [7, 7], None, None, [8], [], [4], [3, -2]]
 
 
@@ -57,13 +57,13 @@ def test_product_status(spark, text, expected):
 
 def test_rounded_share_rounds_half_up_from_exact_fraction(spark):
     df = spark.createDataFrame([(29, 200), (1, 3), (2, 3), (1, 8), (0, 0), (5, 0)], "n long, t long")
-    out = [r[0] for r in df.select(C.rounded_share(F.col("n"), F.col("t"))).collect()]
+    out = [r[0] for r in df.select(C.rounded_share("n", "t")).collect()]
     assert out == [0.15, 0.33, 0.67, 0.13, 0.0, 0.0]
 
 
 def test_visit_buckets_boundaries(spark):
     values = [0, 1, 3, 4, 6, 7, 9, 10, 29, 30, 59, 60, 179, 180, 599, 600, 1799, 1800]
-    out = _eval(spark, values, C.visit_bucket, "v long")
+    out = _eval(spark, values, C.visit_bucket, "v long", by_name=True)
     assert out[0] is None
     counts = {}
     for b in out[1:]:
@@ -74,7 +74,7 @@ def test_visit_buckets_boundaries(spark):
 def test_step_buckets_boundaries(spark):
     values = [1, 3, 4, 6, 7, 9, 10, 29, 30, 60, 61]
     counts = {}
-    for b in _eval(spark, values, C.step_bucket, "v long"):
+    for b in _eval(spark, values, C.step_bucket, "v long", by_name=True):
         counts[b] = counts.get(b, 0) + 1
     assert counts == {"60": 1, "1_3": 2, "4_6": 2, "7_9": 2, "10_30": 2, "30_60": 2}
 
