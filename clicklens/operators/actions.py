@@ -64,18 +64,13 @@ def actions_in_range(actions: DataFrame, start: dt.date, end: dt.date, inclusive
     return actions.where(date_in_range(start, end, inclusive) & F.col("action_time").isNotNull())
 
 
-def category_events(actions: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per category event: a click, each ordered and each paid category.
-
-    Repeats inside a list count each time, and an action with both a click
-    and an order yields both kinds.  Built as a single ``inline`` over tagged
-    structs, so the actions are read once.
-    """
-    keep = keep or ["session_id"]
+def event_array() -> Column:
+    """The category events of one action as an array of (category_id, kind)
+    structs: its click, then each ordered and each paid category."""
     click = F.when(
         F.col("click_category_id").isNotNull(),
         F.array(F.struct(F.col("click_category_id").alias("category_id"), F.lit("click").alias("kind"))),
-    ).otherwise(F.array())
+    ).otherwise(F.array().cast("array<struct<category_id:bigint,kind:string>>"))
 
     def tagged(list_col: str, kind: str) -> Column:
         return F.transform(
@@ -83,5 +78,15 @@ def category_events(actions: DataFrame, keep: list[str] | None = None) -> DataFr
             lambda c: F.struct(c.alias("category_id"), F.lit(kind).alias("kind")),
         )
 
-    events = F.concat(click, tagged("order_category_ids", "order"), tagged("pay_category_ids", "pay"))
-    return actions.select(*keep, F.inline(events))
+    return F.concat(click, tagged("order_category_ids", "order"), tagged("pay_category_ids", "pay"))
+
+
+def category_events(actions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per category event: a click, each ordered and each paid category.
+
+    Repeats inside a list count each time, and an action with both a click
+    and an order yields both kinds.  Built as a single ``inline`` over tagged
+    structs, so the actions are read once.
+    """
+    keep = ["session_id"] if keep is None else keep
+    return actions.select(*keep, F.inline(event_array()))

@@ -35,33 +35,49 @@ def page_transitions(actions: DataFrame, *extra_keys: str) -> DataFrame:
     return paired.where(F.col("to_page").isNotNull()).select(*keys, "seq", "from_page", "to_page")
 
 
-def flow_steps(spark, flow) -> DataFrame:
-    """The target path as (step, from_page, to_page) rows."""
+def flow_counts(actions: DataFrame, flow, *group_cols: str) -> DataFrame:
+    """Entry-page views and the hop count of every step of the path, in one pass.
+
+    Each action is paired with the next one of its session by a window; one
+    aggregate then counts the actions on the first page and, per step, the
+    pairs equal to that step.  Without ``group_cols`` this is one row; with
+    them (such as ``date``), one row per group holding an action, and hops
+    only pair actions of the same group.
+    """
     flow = [int(p) for p in flow]
-    rows = [(i + 1, flow[i], flow[i + 1]) for i in range(len(flow) - 1)]
-    return spark.createDataFrame(rows, "step int, from_page bigint, to_page bigint")
-
+    keys = ["session_id", *group_cols]
+    w = Window.partitionBy(*keys).orderBy(*_order())
+    paired = actions.select(
+        *group_cols, F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("to_page")
+    )
+    aggs = [F.count_if(F.col("from_page") == flow[0]).alias("views")]
+    for i in range(len(flow) - 1):
+        hop = (F.col("from_page") == flow[i]) & (F.col("to_page") == flow[i + 1])
+        aggs.append(F.count_if(hop).alias(f"hop_{i + 1}"))
+    return paired.groupBy(*group_cols).agg(*aggs) if group_cols else paired.agg(*aggs)
 
-def page_hop_counts(transitions: DataFrame, flow, *group_cols: str) -> DataFrame:
-    """Hops matching each adjacent pair of the path, 0 when none.
 
-    The path relation is a handful of rows and is broadcast; only hops that
-    match it are aggregated.  With ``group_cols`` (such as ``date``) the counts
-    are per group, for groups present in ``transitions``.
-    """
-    steps = F.broadcast(flow_steps(transitions.sparkSession, flow))
-    matched = (
-        transitions.join(steps, ["from_page", "to_page"])
-        .groupBy(*group_cols, "step")
-        .agg(F.count(F.lit(1)).alias("hop_count"))
+def _step_rows(flow):
+    """The path's steps as one array of (step, from, to, hops, denominator) structs."""
+    flow = [int(p) for p in flow]
+    return F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("step"),
+                F.lit(flow[i]).cast("bigint").alias("from_page"),
+                F.lit(flow[i + 1]).cast("bigint").alias("to_page"),
+                F.col(f"hop_{i + 1}").alias("hop_count"),
+                (F.col("views") if i == 0 else F.col(f"hop_{i}")).alias("denominator"),
+            )
+            for i in range(len(flow) - 1)
+        ]
     )
-    if not group_cols:
-        return (
-            steps.join(matched, "step", "left")
-            .select("step", "from_page", "to_page", F.coalesce("hop_count", F.lit(0)).cast("bigint").alias("hop_count"))
-            .orderBy("step")
-        )
-    return matched
+
+
+def page_hop_counts(actions: DataFrame, flow) -> DataFrame:
+    """Hops matching each adjacent pair of the path, 0 when none."""
+    counts = flow_counts(actions, flow)
+    return counts.select(F.inline(_step_rows(flow))).select("step", "from_page", "to_page", "hop_count")
 
 
 def entry_page_views(actions: DataFrame, flow) -> DataFrame:
@@ -72,62 +88,34 @@ def entry_page_views(actions: DataFrame, flow) -> DataFrame:
     )
 
 
-def _split_name() -> "F.Column":
+def _split_name():
     return F.concat_ws("_", F.col("from_page").cast("string"), F.col("to_page").cast("string"))
 
 
-def _steps_column(flow):
-    """The path's steps as an array of structs, to generate per-group step rows
-    without a join."""
-    flow = [int(p) for p in flow]
-    return F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("step"),
-                F.lit(flow[i]).cast("bigint").alias("from_page"),
-                F.lit(flow[i + 1]).cast("bigint").alias("to_page"),
-            )
-            for i in range(len(flow) - 1)
-        ]
-    )
+def _ratio():
+    return F.try_divide(F.col("hop_count").cast("double"), F.nullif(F.col("denominator"), F.lit(0)))
 
 
 def page_split_ratio(actions: DataFrame, flow, task_id: str | None = None) -> DataFrame:
     """One-hop conversion along the path: step 1 is hops over entry-page
     views, each later step hops over the previous step's hops; a zero
-    denominator gives NULL and nothing is rounded."""
-    hops = page_hop_counts(page_transitions(actions), flow)
-    # entry views as a scalar subquery: a one-row aggregate, no join needed
-    views = entry_page_views(actions, flow).select("view_count").scalar()
-    w = Window.orderBy("step")  # one row per step of the path
-    denominator = F.when(F.col("step") == 1, views).otherwise(F.lag("hop_count").over(w))
-    out = hops.select(
-        "step",
-        _split_name().alias("page_split"),
-        F.try_divide(F.col("hop_count").cast("double"), F.nullif(denominator, F.lit(0))).alias("ratio"),
-    ).orderBy("step").select("page_split", "ratio")
+    denominator gives NULL and nothing is rounded.
+
+    One shuffle (the session window) and one global aggregate; the steps are
+    then unpacked from that single row.
+    """
+    steps = flow_counts(actions, flow).select(F.inline(_step_rows(flow)))
+    out = steps.select(_split_name().alias("page_split"), _ratio().alias("ratio"))
     if task_id is None:
         return out
     return out.select(F.lit(task_id).alias("task_id"), "page_split", "ratio")
 
 
 def page_split_ratio_by_day(actions: DataFrame, flow) -> DataFrame:
-    """The same conversion computed per action date: hops only join actions
-    of one date, and every day holding an action gets all steps."""
-    first = int(list(flow)[0])
-    days = actions.groupBy("date").agg(F.count_if(F.col("page_id") == first).alias("view_count"))
-    matched = page_hop_counts(page_transitions(actions, "date"), flow, "date")
-    grid = days.select("date", "view_count", F.inline(_steps_column(flow)))
-    hops = grid.join(matched, ["date", "step"], "left").select(
-        "date", "step", "from_page", "to_page", F.coalesce("hop_count", F.lit(0)).alias("hop_count"), "view_count"
-    )
-    w = Window.partitionBy("date").orderBy("step")
-    denominator = F.when(F.col("step") == 1, F.col("view_count")).otherwise(F.lag("hop_count").over(w))
-    return hops.select(
-        F.col("date").alias("day"),
-        _split_name().alias("page_split"),
-        F.try_divide(F.col("hop_count").cast("double"), F.nullif(denominator, F.lit(0))).alias("ratio"),
-    )
+    """The same conversion per action date: hops only join actions of one
+    date, and every day holding an action gets all steps."""
+    steps = flow_counts(actions, flow, "date").select("date", F.inline(_step_rows(flow)))
+    return steps.select(F.col("date").alias("day"), _split_name().alias("page_split"), _ratio().alias("ratio"))
 
 
 def page_transition_matrix(transitions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from clicklens.functions.columns import (
     step_bucket,
     visit_bucket,
 )
-from clicklens.operators.actions import actions_in_range
+from clicklens.operators.actions import actions_in_range, event_array
 from clicklens.params import TaskParams
 
 SUMMARY_COLUMNS = [
@@ -34,7 +34,7 @@ RATIO_COLUMNS = [f"visit_length_{name}_ratio" for name, _, _ in VISIT_BUCKETS] +
 ]
 
 
-def _finish_summary(df: DataFrame) -> DataFrame:
+def _finish_summary(df: DataFrame, *extra: str) -> DataFrame:
     return df.select(
         "session_id",
         "user_id",
@@ -44,10 +44,11 @@ def _finish_summary(df: DataFrame) -> DataFrame:
         "step_length",
         "search_keywords",
         "click_category_ids",
+        *extra,
     )
 
 
-def session_summary(actions: DataFrame) -> DataFrame:
+def session_summary(actions: DataFrame, with_events: bool = False) -> DataFrame:
     """One row per session: smallest user, first and last action time, visit
     length in seconds, step count and the sorted distinct keywords and
     clicked categories.
@@ -57,6 +58,7 @@ def session_summary(actions: DataFrame) -> DataFrame:
     meet in one place before being reduced.
     """
     timed = actions.where(F.col("action_time").isNotNull())
+    extra = [F.flatten(F.collect_list(event_array())).alias("events")] if with_events else []
     agg = timed.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("action_time").alias("start_time"),
@@ -64,8 +66,9 @@ def session_summary(actions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("step_length"),
         F.array_sort(F.collect_set("search_keyword")).alias("search_keywords"),
         F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
+        *extra,
     )
-    return _finish_summary(agg)
+    return _finish_summary(agg, *(["events"] if with_events else []))
 
 
 def merge_session_summaries(stored: DataFrame, new_actions: DataFrame) -> DataFrame:
@@ -93,9 +96,11 @@ def merge_session_summaries(stored: DataFrame, new_actions: DataFrame) -> DataFr
 
 def session_users(summary: DataFrame, users: DataFrame) -> DataFrame:
     """Attach age, profession, home city and sex; sessions of unknown users
-    are dropped (inner join, strategy left to adaptive execution)."""
+    are dropped (inner join, strategy left to adaptive execution, which also
+    splits the partition of a user with very many sessions)."""
+    extra = ["events"] if "events" in summary.columns else []
     return summary.join(users.select("user_id", *USER_COLUMNS), "user_id", "inner").select(
-        *SUMMARY_COLUMNS, *USER_COLUMNS
+        *SUMMARY_COLUMNS, *USER_COLUMNS, *extra
     )
 
 
@@ -123,14 +128,26 @@ def cohort_predicate(params: TaskParams) -> Column:
     return F.coalesce(reduce(lambda a, b: a & b, conds), F.lit(False))
 
 
-def range_summary(actions: DataFrame, params: TaskParams) -> DataFrame:
+def range_summary(actions: DataFrame, params: TaskParams, with_events: bool = False) -> DataFrame:
     """Session summaries over the session jobs' date range (both ends excluded)."""
-    return session_summary(actions_in_range(actions, params.start_date, params.end_date, inclusive=False))
+    ranged = actions_in_range(actions, params.start_date, params.end_date, inclusive=False)
+    return session_summary(ranged, with_events)
 
 
-def session_cohort(actions: DataFrame, users: DataFrame, params: TaskParams) -> DataFrame:
-    """Whole sessions of the date range whose user passes every set condition."""
-    return session_users(range_summary(actions, params), users).where(cohort_predicate(params))
+def session_cohort(actions: DataFrame, users: DataFrame, params: TaskParams, with_events: bool = False) -> DataFrame:
+    """Whole sessions of the date range whose user passes every set condition.
+
+    With ``with_events`` each session also carries its category events
+    (``events``), gathered in the same aggregation, so reports on the
+    cohort's categories need no second pass over the actions.
+    """
+    summary = range_summary(actions, params, with_events)
+    return session_users(summary, users).where(cohort_predicate(params))
+
+
+def cohort_category_events(cohort: DataFrame) -> DataFrame:
+    """The cohort's category events, one row each: (session_id, category_id, kind)."""
+    return cohort.select("session_id", F.inline("events"))
 
 
 def length_depth_counts(sessions: DataFrame, *group_cols: str) -> DataFrame:

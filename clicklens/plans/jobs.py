@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import categories as cat
 from clicklens.operators import pages, sessions
-from clicklens.operators.actions import ACTION_COLUMNS, actions_in_range, category_events, normalize_actions
+from clicklens.operators.actions import ACTION_COLUMNS, actions_in_range, normalize_actions
 from clicklens.operators.areas import area_product_clicks, area_top_products, clicks_with_area, product_clicks
 from clicklens.params import TaskParams
 from clicklens.plans.session_reports import session_random_extract_from, top10_session_from
@@ -32,12 +32,12 @@ def _fixed(df: DataFrame, schema) -> DataFrame:
 
 def session_reports(actions: DataFrame, users: DataFrame, params: TaskParams, task_id: str) -> dict[str, DataFrame]:
     """The four session reports of one run, all planned over one cohort."""
-    cohort = sessions.session_cohort(actions, users, params).persist(StorageLevel.MEMORY_AND_DISK)
-    events = category_events(cat.cohort_actions(actions, cohort, params)).persist(StorageLevel.MEMORY_AND_DISK)
+    cohort = sessions.session_cohort(actions, users, params, with_events=True).persist(StorageLevel.MEMORY_AND_DISK)
+    events = sessions.cohort_category_events(cohort)
     top = cat.top_categories(cat.category_scorecard(events), params.top_categories, task_id)
     return {
-        "session_stat_ratio": sessions.session_stat_ratio(cohort, task_id),
-        "session_random_extract": session_random_extract_from(cohort, params, task_id),
+        "session_stat_ratio": sessions.session_stat_ratio(cohort.drop("events"), task_id),
+        "session_random_extract": session_random_extract_from(cohort.drop("events"), params, task_id),
         "top10_category": top,
         "top10_session": top10_session_from(events, params, task_id),
     }

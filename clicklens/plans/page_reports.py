@@ -13,7 +13,7 @@ from clicklens.plans.session_reports import DEFAULT_TASK_ID, session_cohort
 
 
 def _ranged(spark, base_dir, params):
-    return actions_in_range(inputs.actions(spark, base_dir), params.start_date, params.end_date, inclusive=True)
+    return actions_in_range(inputs.ranged_actions(spark, base_dir, params), params.start_date, params.end_date, inclusive=True)
 
 
 def page_transitions(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -21,7 +21,7 @@ def page_transitions(spark: SparkSession, base_dir: str, params: TaskParams = DE
 
 
 def page_hop_counts(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
-    return pages.page_hop_counts(pages.page_transitions(_ranged(spark, base_dir, params)), params.target_page_flow)
+    return pages.page_hop_counts(_ranged(spark, base_dir, params), params.target_page_flow)
 
 
 def entry_page_views(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -41,7 +41,7 @@ def page_split_ratio_by_day(spark: SparkSession, base_dir: str, params: TaskPara
 
 def cohort_page_split_ratio(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
     """Page conversion over the cohort's sessions only (session date range)."""
-    acts = cohort_actions(inputs.actions(spark, base_dir), session_cohort(spark, base_dir, params), params)
+    acts = cohort_actions(inputs.ranged_actions(spark, base_dir, params), session_cohort(spark, base_dir, params), params)
     return pages.page_split_ratio(acts, params.target_page_flow)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import categories as cat
 from clicklens.operators import sampling, sessions
-from clicklens.operators.actions import actions_in_range, category_events as _category_events
+from clicklens.operators.actions import actions_in_range
 from clicklens.params import DEFAULT_PARAMS, TaskParams
 from clicklens.plans import inputs
 
@@ -30,13 +30,13 @@ def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_users(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
     """Summaries of the session date range with their user's attributes."""
-    summary = sessions.range_summary(inputs.actions(spark, base_dir), params)
+    summary = sessions.range_summary(inputs.ranged_actions(spark, base_dir, params), params)
     return sessions.session_users(summary, inputs.users(spark, base_dir))
 
 
 def session_cohort(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
     """The cohort of whole sessions selected by the task parameters."""
-    return sessions.session_cohort(inputs.actions(spark, base_dir), inputs.users(spark, base_dir), params)
+    return sessions.session_cohort(inputs.ranged_actions(spark, base_dir, params), inputs.users(spark, base_dir), params)
 
 
 def session_stat_ratio(
@@ -55,7 +55,9 @@ def step_length_histogram(spark: SparkSession, base_dir: str, params: TaskParams
 
 
 def cohort_funnel_counts(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
-    return sessions.cohort_funnel_counts(inputs.actions(spark, base_dir), inputs.users(spark, base_dir), params)
+    return sessions.cohort_funnel_counts(
+        inputs.ranged_actions(spark, base_dir, params), inputs.users(spark, base_dir), params
+    )
 
 
 def session_ratio_by_sex(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -70,7 +72,7 @@ def session_stat_ratio_by_day(spark: SparkSession, base_dir: str, params: TaskPa
     session spread over two dates is summarized once per date, and every
     day's shares come out of one aggregate.
     """
-    acts = inputs.actions(spark, base_dir)
+    acts = inputs.ranged_actions(spark, base_dir, params)
     ranged = actions_in_range(acts, params.start_date, params.end_date, inclusive=False)
     per_day = (
         ranged.groupBy("date", "session_id")
@@ -107,10 +109,10 @@ def session_random_extract(
     return session_random_extract_from(session_cohort(spark, base_dir, params), params, task_id)
 
 
-def _cohort_events(spark, base_dir, params, cohort=None):
-    acts = inputs.actions(spark, base_dir)
-    cohort = session_cohort(spark, base_dir, params) if cohort is None else cohort
-    return _category_events(cat.cohort_actions(acts, cohort, params))
+def _cohort_events(spark, base_dir, params):
+    acts = inputs.ranged_actions(spark, base_dir, params)
+    cohort = sessions.session_cohort(acts, inputs.users(spark, base_dir), params, with_events=True)
+    return sessions.cohort_category_events(cohort)
 
 
 def category_events(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -147,7 +149,7 @@ def top10_session(
 
 
 def category_conversion_rates(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
-    return cat.category_conversion_rates(inputs.actions(spark, base_dir), params)
+    return cat.category_conversion_rates(inputs.ranged_actions(spark, base_dir, params), params)
 
 
 # Reference SQL (DuckDB) for the reports above, with default parameters.
