@@ -211,6 +211,13 @@ def minute_start(date: Column, hour: Column, minute: Column) -> Column:
     )
 
 
+def latest_minute(trend: DataFrame) -> Column:
+    """The latest minute of a trend table, as a scalar subquery (the minute of
+    the latest click, since every click falls in its own minute)."""
+    start = minute_start(F.col("date"), F.col("hour"), F.col("minute"))
+    return trend.select(F.max(start)).scalar()
+
+
 def trend_last_hour(trend: DataFrame, as_of: Column, minutes: int = 60) -> DataFrame:
     """The minutes of ``trend`` in the ``minutes`` one-minute buckets ending at
     ``as_of`` truncated to the minute."""

@@ -14,53 +14,31 @@ def actions_data_quality(raw: DataFrame, users: DataFrame, cities: DataFrame) ->
     """Per raw date text: rows, repeated rows, unreadable times, unknown users
     and cities, and rows filed under a date other than their time's UTC date.
 
-    The table is read and shuffled once, grouped by all thirteen columns
-    (which also counts the repeats).  Every other count is taken from those
-    groups: the user and city checks first reduce them to one row per (date,
-    user) and (date, city), so the lookups join small keyed tables and the
-    heaviest user is a single row per date, not a skewed join key.  Spark
-    reuses the one grouped shuffle for all three branches.
+    One linear pipeline: the table is read and shuffled once, grouped by all
+    thirteen columns (which counts the repeats); the groups are then reduced
+    to one row per (date, user, city, time flags) before the user and city
+    lookups, so those joins see small keyed rows and the heaviest user is a
+    handful of rows per date rather than a skewed join key.
     """
     ts = parse_action_time(F.col("action_time"))
-    rows = raw.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("n")).select(
+    rows = raw.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    keyed = rows.groupBy(
         "date",
         "user_id",
         "city_id",
-        "n",
         ts.isNull().alias("bad_time"),
         (ts.isNotNull() & (F.date_format(ts, "yyyy-MM-dd") != F.col("date"))).alias("misfiled"),
-    )
+    ).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"))
+    known_users = users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
+    known_cities = bounded_broadcast(cities.select("city_id").distinct()).withColumn("_known_city", F.lit(True))
+    flagged = keyed.join(known_users, "user_id", "left").join(known_cities, "city_id", "left")
+    n = F.col("n")
     zero = F.lit(0).cast("bigint")
-    per_date = rows.groupBy("date").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.sum(F.col("n") - 1).cast("bigint").alias("repeated_rows"),
-        F.sum(F.when(F.col("bad_time"), F.col("n")).otherwise(zero)).cast("bigint").alias("bad_time_rows"),
-        F.sum(F.when(F.col("misfiled"), F.col("n")).otherwise(zero)).cast("bigint").alias("misfiled_rows"),
-    )
-    known_users = users.select("user_id").distinct()
-    per_user = rows.groupBy("date", "user_id").agg(F.sum("n").alias("n"))
-    unknown_users = (
-        per_user.join(known_users, "user_id", "left_anti")
-        .groupBy("date")
-        .agg(F.sum("n").cast("bigint").alias("unknown_user_rows"))
-    )
-    known_cities = bounded_broadcast(cities.select("city_id").distinct())
-    per_city = rows.groupBy("date", "city_id").agg(F.sum("n").alias("n"))
-    unknown_cities = (
-        per_city.join(known_cities, "city_id", "left_anti")
-        .groupBy("date")
-        .agg(F.sum("n").cast("bigint").alias("unknown_city_rows"))
-    )
-    return (
-        per_date.join(unknown_users, "date", "left")
-        .join(unknown_cities, "date", "left")
-        .select(
-            "date",
-            "row_count",
-            "repeated_rows",
-            "bad_time_rows",
-            F.coalesce("unknown_user_rows", zero).alias("unknown_user_rows"),
-            F.coalesce("unknown_city_rows", zero).alias("unknown_city_rows"),
-            "misfiled_rows",
-        )
+    return flagged.groupBy("date").agg(
+        F.sum(n).cast("bigint").alias("row_count"),
+        F.sum("repeats").cast("bigint").alias("repeated_rows"),
+        F.sum(F.when(F.col("bad_time"), n).otherwise(zero)).cast("bigint").alias("bad_time_rows"),
+        F.sum(F.when(F.col("_known_user").isNull(), n).otherwise(zero)).cast("bigint").alias("unknown_user_rows"),
+        F.sum(F.when(F.col("_known_city").isNull(), n).otherwise(zero)).cast("bigint").alias("unknown_city_rows"),
+        F.sum(F.when(F.col("misfiled"), n).otherwise(zero)).cast("bigint").alias("misfiled_rows"),
     )

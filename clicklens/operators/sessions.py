@@ -194,32 +194,27 @@ def grouped_stat_ratio(sessions: DataFrame, group_col: str) -> DataFrame:
     return _shares(length_depth_counts(sessions, group_col), F.col(group_col))
 
 
-def _histogram(cohort: DataFrame, buckets, value_col: str, bucket_fn) -> DataFrame:
-    spark = cohort.sparkSession
-    names = spark.createDataFrame([(n, i) for i, (n, _, _) in enumerate(buckets)], "bucket string, pos int")
-    counts = (
-        cohort.select(bucket_fn(value_col).alias("bucket"))
-        .where(F.col("bucket").isNotNull())
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return (
-        F.broadcast(names)
-        .join(counts, "bucket", "left")
-        .select("bucket", F.coalesce("n", F.lit(0)).cast("bigint").alias("session_count"), "pos")
-        .orderBy("pos")
-        .drop("pos")
+def _histogram(cohort: DataFrame, kind: str, buckets) -> DataFrame:
+    """Every bucket with its session count (0 when empty), from the one-row
+    global aggregate of ``length_depth_counts`` unpacked into rows."""
+    counts = length_depth_counts(cohort)
+    rows = F.array(
+        *[
+            F.struct(F.lit(name).alias("bucket"), F.col(f"{kind}_{name}_n").cast("bigint").alias("session_count"))
+            for name, _, _ in buckets
+        ]
     )
+    return counts.select(F.inline(rows))
 
 
 def visit_length_histogram(cohort: DataFrame) -> DataFrame:
     """Sessions per visit-length bucket, all nine present (zero-second sessions in none)."""
-    return _histogram(cohort, VISIT_BUCKETS, "visit_length", visit_bucket)
+    return _histogram(cohort, "visit_length", VISIT_BUCKETS)
 
 
 def step_length_histogram(cohort: DataFrame) -> DataFrame:
     """Sessions per step-length bucket, all six present."""
-    return _histogram(cohort, STEP_BUCKETS, "step_length", step_bucket)
+    return _histogram(cohort, "step_length", STEP_BUCKETS)
 
 
 def cohort_funnel_counts(actions: DataFrame, users: DataFrame, params: TaskParams) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import ads
 from clicklens.plans import inputs
+from clicklens.plans.workspace import materialize
 
 
 def parse_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,9 +63,8 @@ def ad_ban_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ad_click_trend_last_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute accepted clicks of each ad in the hour ending at the latest accepted click."""
-    acc = accepted_clicks(spark, base_dir)
-    as_of = acc.select(F.max("event_time")).scalar()
-    return ads.trend_last_hour(ads.ad_click_trend(acc), as_of)
+    trend = materialize(ads.ad_click_trend(accepted_clicks(spark, base_dir)))
+    return ads.trend_last_hour(trend, ads.latest_minute(trend))
 
 
 def approx_distinct_users_per_ad(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from clicklens.operators.actions import ACTION_COLUMNS, actions_in_range, normal
 from clicklens.operators.areas import area_product_clicks, area_top_products, clicks_with_area, product_clicks
 from clicklens.params import TaskParams
 from clicklens.plans.session_reports import session_random_extract_from, top10_session_from
+from clicklens.plans.workspace import materialize
 from clicklens.sinks.reports import append_report, replace_dates, replace_table_by_date
 from clicklens.sources.tables import USER_INFO_SCHEMA, USER_VISIT_ACTION_SCHEMA, use_utc
 
@@ -31,8 +31,9 @@ def _fixed(df: DataFrame, schema) -> DataFrame:
 
 
 def session_reports(actions: DataFrame, users: DataFrame, params: TaskParams, task_id: str) -> dict[str, DataFrame]:
-    """The four session reports of one run, all planned over one cohort."""
-    cohort = sessions.session_cohort(actions, users, params, with_events=True).persist(StorageLevel.MEMORY_AND_DISK)
+    """The four session reports of one run, all planned over one cohort,
+    which is computed once and written to the shared checkpoint folder."""
+    cohort = materialize(sessions.session_cohort(actions, users, params, with_events=True))
     events = sessions.cohort_category_events(cohort)
     top = cat.top_categories(cat.category_scorecard(events), params.top_categories, task_id)
     return {

@@ -14,6 +14,7 @@ from clicklens.operators import sampling, sessions
 from clicklens.operators.actions import actions_in_range
 from clicklens.params import DEFAULT_PARAMS, TaskParams
 from clicklens.plans import inputs
+from clicklens.plans.workspace import materialize
 
 DEFAULT_TASK_ID = "adhoc"
 
@@ -94,19 +95,26 @@ def sessions_per_hour(spark: SparkSession, base_dir: str, params: TaskParams = D
 
 
 def sample_quotas(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
-    return sampling.sample_quotas(sessions_per_hour(spark, base_dir, params), params.sample_budget)
+    """Per-hour quotas; the per-hour counts (at most 24 rows a day) are written
+    once because the quota rule reads them twice (per hour and per day count)."""
+    return sampling.sample_quotas(materialize(sessions_per_hour(spark, base_dir, params)), params.sample_budget)
 
 
 def session_random_extract_from(cohort: DataFrame, params: TaskParams, task_id: str) -> DataFrame:
-    quotas = sampling.sample_quotas(sampling.sessions_per_hour(cohort), params.sample_budget)
+    """The sample over an already materialized cohort."""
+    per_hour = materialize(sampling.sessions_per_hour(cohort))
+    quotas = sampling.sample_quotas(per_hour, params.sample_budget)
     return sampling.sample_sessions(cohort, quotas, params.sample_seed, params.sample_budget, task_id)
 
 
 def session_random_extract(
     spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS, task_id: str = DEFAULT_TASK_ID
 ) -> DataFrame:
-    """The time-stratified sample of cohort sessions."""
-    return session_random_extract_from(session_cohort(spark, base_dir, params), params, task_id)
+    """The time-stratified sample of cohort sessions.  The cohort is written
+    once to the shared checkpoint folder because both the quotas and the draw
+    read it."""
+    cohort = materialize(session_cohort(spark, base_dir, params))
+    return session_random_extract_from(cohort, params, task_id)
 
 
 def _cohort_events(spark, base_dir, params):

@@ -27,3 +27,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it back.
+
+    Used where one intermediate result feeds several branches of a plan (for
+    example a table and a bound computed from it): it is computed once, and
+    the written copy also cuts the lineage, so a lost executor does not force
+    the upstream stages to run again.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
