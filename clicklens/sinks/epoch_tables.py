@@ -11,6 +11,11 @@ current table in one of three ways:
 
 Reads made while processing epoch ``n`` look only at epochs below ``n``, so a
 partial write of ``n`` itself is never seen.
+
+``snapshot(s)`` writes the reduced table as of epoch ``s`` beside the epoch
+partitions; reads that pass ``snapshot=s`` start from it and add only the
+partitions after ``s``, so the work of a read stays bounded however long the
+stream runs.
 """
 
 from __future__ import annotations
@@ -41,15 +46,32 @@ class EpochTable:
     def write(self, df: DataFrame, epoch: int) -> None:
         df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch)}")
 
-    def raw(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}__snapshots"
+
+    def raw(self, spark: SparkSession, before_epoch: int | None = None, snapshot: int | None = None) -> DataFrame:
         df = spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(self.path)
+        if snapshot is not None and (before_epoch is None or snapshot < before_epoch):
+            base = spark.read.schema(self.schema).parquet(f"{self.snapshot_path}/upto={int(snapshot)}")
+            df = base.withColumn("epoch", F.lit(int(snapshot)).cast("bigint")).unionByName(
+                df.where(F.col("epoch") > int(snapshot))
+            )
         if before_epoch is not None:
             df = df.where(F.col("epoch") < int(before_epoch))
         return df
 
-    def read(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
-        """The current table (as of ``before_epoch`` when given)."""
-        df = self.raw(spark, before_epoch)
+    def snapshot(self, spark: SparkSession, upto_epoch: int, previous: int | None = None) -> None:
+        """Write the table as of ``upto_epoch`` (inclusive) as a snapshot."""
+        current = self.read(spark, int(upto_epoch) + 1, previous)
+        current.select(*self.schema.names).write.mode("overwrite").parquet(
+            f"{self.snapshot_path}/upto={int(upto_epoch)}"
+        )
+
+    def read(self, spark: SparkSession, before_epoch: int | None = None, snapshot: int | None = None) -> DataFrame:
+        """The current table (as of ``before_epoch`` when given), starting
+        from ``snapshot`` when one is given."""
+        df = self.raw(spark, before_epoch, snapshot)
         keys = list(self.keys)
         if self.mode == "append":
             return df.select(*self.schema.names)

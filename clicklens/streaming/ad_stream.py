@@ -90,12 +90,17 @@ class AdStreamJob:
         threshold: int = ads.CLICK_THRESHOLD,
         top_k: int = 3,
         origin: dt.datetime = ads.DEFAULT_BATCH_ORIGIN,
+        snapshot_every: int = 100,
     ):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
         self.threshold = threshold
         self.top_k = top_k
         self.origin = origin
+        self.snapshot_every = snapshot_every
+        # latest snapshot written by this process; after a restart reads start
+        # from the epoch partitions until the next snapshot is written
+        self.snapshot_epoch: int | None = None
         base = self.out_dir
         self.tables = {
             "ad_user_click_count": EpochTable(
@@ -120,10 +125,22 @@ class AdStreamJob:
 
     def read(self, name: str) -> DataFrame:
         """The current content of one output table."""
+        return self._current(self.spark, name, None)
+
+    def _current(self, spark: SparkSession, name: str, before_epoch: int | None) -> DataFrame:
+        table = self.tables[name].read(spark, before_epoch, self.snapshot_epoch)
         if name == "ad_blacklist":
-            raw = self.tables[name].read(self.spark)
-            return raw.groupBy("user_id").agg(F.min("banned_batch").alias("banned_batch"))
-        return self.tables[name].read(self.spark)
+            return table.groupBy("user_id").agg(F.min("banned_batch").alias("banned_batch"))
+        return table
+
+    def _maybe_snapshot(self, spark: SparkSession, epoch_id: int) -> None:
+        if self.snapshot_every and (epoch_id + 1) % self.snapshot_every == 0:
+            previous = self.snapshot_epoch
+            if previous is not None and previous >= epoch_id:
+                previous = None  # never read the snapshot being rewritten
+            for table in self.tables.values():
+                table.snapshot(spark, epoch_id, previous)
+            self.snapshot_epoch = epoch_id
 
     def row_counts(self) -> DataFrame:
         """One row per output table with its current row count (lazy)."""
@@ -146,12 +163,10 @@ class AdStreamJob:
         t["ad_click_rejects"].write(ads.ad_click_rejects(batch), epoch_id)
 
         clicks = ads.parse_ad_clicks(batch, self.origin).persist()
-        prior_bans = t["ad_blacklist"].read(spark, epoch_id).groupBy("user_id").agg(
-            F.min("banned_batch").alias("banned_batch")
-        )
+        prior_bans = self._current(spark, "ad_blacklist", epoch_id)
         per_batch = ads.batch_click_counts(clicks).join(prior_bans, "user_id", "left_anti")
         batch_keys = per_batch.select("user_id", "date", "ad_id").distinct()
-        prior_totals = t["ad_user_click_count"].read(spark, epoch_id).join(
+        prior_totals = self._current(spark, "ad_user_click_count", epoch_id).join(
             batch_keys, ["user_id", "date", "ad_id"], "left_semi"
         )
         over = ads.ban_candidates(per_batch, prior_totals, self.threshold)
@@ -171,7 +186,7 @@ class AdStreamJob:
         t["ad_click_trend"].write(self._add_to_current("ad_click_trend", trend_delta, epoch_id), epoch_id)
 
         touched = stat_new.select("date", "province").distinct()
-        stat_prior = t["ad_stat"].read(spark, epoch_id).join(touched, ["date", "province"], "left_semi")
+        stat_prior = self._current(spark, "ad_stat", epoch_id).join(touched, ["date", "province"], "left_semi")
         keys = ["date", "province", "city", "ad_id"]
         stat_groups = stat_prior.join(stat_new.select(*keys), keys, "left_anti").unionByName(stat_new)
         top = ads.province_top_ads(ads.province_ad_clicks(stat_groups), self.top_k)
@@ -179,12 +194,12 @@ class AdStreamJob:
 
         for df in (stat_new, accepted, new_bans, clicks, batch):
             df.unpersist()
+        self._maybe_snapshot(spark, epoch_id)
 
     def _add_to_current(self, name: str, delta: DataFrame, epoch_id: int) -> DataFrame:
         """New totals of the keys in ``delta``: stored value (if any) plus the delta."""
-        table = self.tables[name]
-        keys = list(table.keys)
-        prior = table.read(delta.sparkSession, epoch_id).join(delta.select(*keys), keys, "left_semi")
+        keys = list(self.tables[name].keys)
+        prior = self._current(delta.sparkSession, name, epoch_id).join(delta.select(*keys), keys, "left_semi")
         joined = delta.join(prior.withColumnRenamed("click_count", "_prior"), keys, "left")
         return joined.select(*keys, (F.col("click_count") + F.coalesce("_prior", F.lit(0))).alias("click_count"))
 

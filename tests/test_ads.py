@@ -112,6 +112,24 @@ def test_rerunning_an_epoch_changes_nothing(spark, scratch):
     _expected_checks(*_job_tables(job))
 
 
+def test_snapshots_keep_results_and_reruns_exact(spark, scratch):
+    job = AdStreamJob(spark, f"{scratch}/snap", threshold=2, snapshot_every=1)
+    job.create_tables()
+    batches = golden_batches()
+    for epoch, rows in enumerate(batches):
+        job.process_batch(log_df(spark, rows), epoch)
+    assert job.snapshot_epoch == 2
+    _expected_checks(*_job_tables(job))
+    job.process_batch(log_df(spark, batches[2]), 2)
+    _expected_checks(*_job_tables(job))
+    every_two = AdStreamJob(spark, f"{scratch}/snap2", threshold=2, snapshot_every=2)
+    every_two.create_tables()
+    for epoch, rows in enumerate(batches):
+        every_two.process_batch(log_df(spark, rows), epoch)
+    assert every_two.snapshot_epoch == 1
+    _expected_checks(*_job_tables(every_two))
+
+
 def test_per_batch_epochs_equal_one_epoch(spark, scratch):
     batches = golden_batches()
     one = AdStreamJob(spark, f"{scratch}/one", threshold=2)
