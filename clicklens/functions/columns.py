@@ -146,3 +146,19 @@ def city_label(city_id: Column, city_name: Column) -> Column:
 def join_distinct_sorted(col: Column, sep: str = ",") -> Column:
     """Distinct strings of a group, sorted, joined by ``sep`` (an aggregate)."""
     return F.array_join(F.array_sort(F.collect_set(col)), sep)
+
+
+def json_field(json_text: Column, field: str) -> Column:
+    """A top-level JSON field as text (NULL when missing or the JSON is broken)."""
+    return F.get_json_object(json_text, f"$.{field}")
+
+
+def time_keys(ts: Column) -> list[Column]:
+    """Reporting keys of a timestamp: ``yyyy-MM-dd_HH``, ``yyyyMMdd``,
+    ``yyyyMMddHHmm`` and the formatted time ``yyyy-MM-dd HH:mm:ss``."""
+    return [
+        F.date_format(ts, "yyyy-MM-dd_HH").alias("date_hour"),
+        F.date_format(ts, "yyyyMMdd").alias("date_key"),
+        F.date_format(ts, "yyyyMMddHHmm").alias("minute_key"),
+        F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("time_text"),
+    ]

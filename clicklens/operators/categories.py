@@ -18,6 +18,11 @@ def cohort_actions(actions: DataFrame, cohort: DataFrame, params) -> DataFrame:
     return ranged.join(cohort.select("session_id"), "session_id", "left_semi")
 
 
+def active_categories(events: DataFrame) -> DataFrame:
+    """Distinct categories that were clicked, ordered or paid for."""
+    return events.select("category_id").distinct()
+
+
 def category_scorecard(events: DataFrame) -> DataFrame:
     """Clicks, orders and payments per category (0 where none).
 

@@ -232,3 +232,26 @@ def cohort_funnel_counts(actions: DataFrame, users: DataFrame, params: TaskParam
         F.count_if(in_cohort).alias("cohort_sessions"),
         F.count_if(in_cohort & (F.col("visit_length") == 0)).alias("zero_length_sessions"),
     )
+
+
+def observe_cohort(cohort: DataFrame, name: str = "cohort_counters"):
+    """Attach side counters to the cohort: sessions, zero-length sessions and
+    sessions per visit and step bucket.  They are gathered while the cohort is
+    computed (no extra pass) and read from the returned ``Observation`` after
+    the first action on the returned DataFrame."""
+    from pyspark.sql import Observation
+
+    observation = Observation(name)
+    counters = [
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("visit_length") == 0).alias("zero_length_sessions"),
+    ]
+    counters += [
+        F.count_if(visit_bucket("visit_length") == name_).alias(f"visit_length_{name_}")
+        for name_, _, _ in VISIT_BUCKETS
+    ]
+    counters += [
+        F.count_if(step_bucket("step_length") == name_).alias(f"step_length_{name_}")
+        for name_, _, _ in STEP_BUCKETS
+    ]
+    return cohort.observe(observation, *counters), observation

@@ -33,10 +33,12 @@ def _fixed(df: DataFrame, schema) -> DataFrame:
 def session_reports(actions: DataFrame, users: DataFrame, params: TaskParams, task_id: str) -> dict[str, DataFrame]:
     """The four session reports of one run, all planned over one cohort,
     which is computed once and written to the shared checkpoint folder."""
-    cohort = materialize(sessions.session_cohort(actions, users, params, with_events=True))
+    observed, counters = sessions.observe_cohort(sessions.session_cohort(actions, users, params, with_events=True))
+    cohort = materialize(observed)
     events = sessions.cohort_category_events(cohort)
     top = cat.top_categories(cat.category_scorecard(events), params.top_categories, task_id)
     return {
+        "_counters": counters,
         "session_stat_ratio": sessions.session_stat_ratio(cohort.drop("events"), task_id),
         "session_random_extract": session_random_extract_from(cohort.drop("events"), params, task_id),
         "top10_category": top,

@@ -136,3 +136,22 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = _summary_rows(sessions.session_summary(acts))
     b = _summary_rows(sessions.session_summary(acts.repartition(7)))
     assert a == b
+
+
+def test_observed_counters_match_cohort(spark):
+    cohort = sessions.session_cohort(golden_actions(spark), golden_users(spark), PARAMS)
+    observed, obs = sessions.observe_cohort(cohort)
+    observed.count()
+    got = obs.get
+    assert got["sessions"] == 3 and got["zero_length_sessions"] == 1
+    assert got["visit_length_30m"] == 1 and got["step_length_1_3"] == 2
+
+
+def test_time_keys(spark):
+    import datetime as dt
+
+    from clicklens.functions.columns import json_field, time_keys
+
+    df = spark.createDataFrame([(dt.datetime(2026, 5, 3, 9, 4, 5), '{"a": 0}')], "t timestamp, j string")
+    row = df.select(*time_keys(F.col("t")), json_field(F.col("j"), "a").alias("a")).collect()[0]
+    assert tuple(row) == ("2026-05-03_09", "20260503", "202605030904", "2026-05-03 09:04:05", "0")
