@@ -162,3 +162,19 @@ def time_keys(ts: Column) -> list[Column]:
         F.date_format(ts, "yyyyMMddHHmm").alias("minute_key"),
         F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("time_text"),
     ]
+
+
+# Sketch size for approximate distinct counts: 2^14 buckets, relative
+# standard error about 0.8%; small groups are counted exactly.
+DISTINCT_SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = DISTINCT_SKETCH_LG_K) -> Column:
+    """Approximate distinct count (an aggregate) from a mergeable HLL sketch.
+
+    The sketch keeps an exact list of hashed values while a group is small and
+    switches to HLL buckets beyond that, so small groups come out exact and
+    large ones stay within a few standard errors; merging partial sketches in
+    any order gives the same estimate, whatever the partitioning.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.columns import normalized_keyword
+from clicklens.functions.columns import approx_distinct, normalized_keyword
 
 _KIND_COUNTS = [
     ("search_count", "search_keyword"),
@@ -68,12 +68,15 @@ def keyword_session_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_sessions_per_page(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact views and HyperLogLog++ distinct sessions and users per (date, page)."""
+def approx_distinct_sessions_per_page(actions: DataFrame) -> DataFrame:
+    """Exact views and sketched distinct sessions and users per (date, page).
+
+    Each task builds fixed-size sketches per group, so a hot page costs no
+    more memory than a cold one and no distinct values are shuffled."""
     return actions.groupBy("date", "page_id").agg(
         F.count(F.lit(1)).alias("view_count"),
-        F.approx_count_distinct("session_id", rsd).alias("approx_sessions"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+        approx_distinct("session_id").alias("approx_sessions"),
+        approx_distinct("user_id").alias("approx_users"),
     )
 
 

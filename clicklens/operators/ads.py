@@ -281,10 +281,12 @@ def ad_click_lateness(clicks_with_arrival: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_ad(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct users per (day, ad); sketches merge in any order,
-    so the estimate does not depend on partitioning."""
-    return clicks.groupBy("date", "ad_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+def approx_distinct_users_per_ad(clicks: DataFrame) -> DataFrame:
+    """Sketched distinct users per (day, ad); sketches merge in any order, so
+    the estimate does not depend on partitioning."""
+    from clicklens.functions.columns import approx_distinct
+
+    return clicks.groupBy("date", "ad_id").agg(approx_distinct("user_id").alias("approx_users"))
 
 
 def running_max_before(per_batch: DataFrame, value: str, block_batches: int = 720) -> DataFrame:
