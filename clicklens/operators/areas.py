@@ -99,3 +99,15 @@ def product_click_ranking(actions: DataFrame, products: DataFrame, params) -> Da
         "session_count",
         F.row_number().over(w).alias("rn"),
     )
+
+
+def top_categories_by_area(area_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` leading categories of each area by clicks, then orders, then
+    payments (all descending), ties by the smaller id, ranked from 1.  The
+    window runs over one pre-aggregated row per (area, category), and the
+    literal ``k`` lets Spark cut each area to ``k`` rows per task first."""
+    w = Window.partitionBy("area").orderBy(
+        F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")
+    )
+    ranked = area_counts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+    return ranked.select("area", "rn", "category_id", "click_count", "order_count", "pay_count")
