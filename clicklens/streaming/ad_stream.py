@@ -119,9 +119,26 @@ class AdStreamJob:
             "ad_click_rejects": EpochTable(f"{base}/ad_click_rejects", REJECT_SCHEMA),
         }
 
+    @property
+    def _snapshot_marks(self) -> str:
+        return f"{self.out_dir}/_snapshots"
+
     def create_tables(self) -> None:
+        """Create missing tables and resume from the latest complete snapshot.
+
+        A snapshot counts once its marker exists; the marker is written after
+        all six tables, so a snapshot interrupted half-way is ignored.
+        """
+        from pyspark.errors import AnalysisException
+
         for table in self.tables.values():
             table.create(self.spark)
+        try:
+            marks = self.spark.read.schema("snapshot_epoch bigint").parquet(self._snapshot_marks)
+            latest = marks.agg(F.max("snapshot_epoch")).collect()[0][0]
+        except AnalysisException:
+            latest = None
+        self.snapshot_epoch = None if latest is None else int(latest)
 
     def read(self, name: str) -> DataFrame:
         """The current content of one output table."""
@@ -140,6 +157,8 @@ class AdStreamJob:
                 previous = None  # never read the snapshot being rewritten
             for table in self.tables.values():
                 table.snapshot(spark, epoch_id, previous)
+            mark = spark.createDataFrame([(int(epoch_id),)], "snapshot_epoch bigint").coalesce(1)
+            mark.write.mode("overwrite").parquet(f"{self._snapshot_marks}/upto={int(epoch_id)}")
             self.snapshot_epoch = epoch_id
 
     def row_counts(self) -> DataFrame:

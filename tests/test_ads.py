@@ -128,6 +128,10 @@ def test_snapshots_keep_results_and_reruns_exact(spark, scratch):
         every_two.process_batch(log_df(spark, rows), epoch)
     assert every_two.snapshot_epoch == 1
     _expected_checks(*_job_tables(every_two))
+    resumed = AdStreamJob(spark, f"{scratch}/snap2", threshold=2, snapshot_every=2)
+    resumed.create_tables()
+    assert resumed.snapshot_epoch == 1
+    _expected_checks(*_job_tables(resumed))
 
 
 def test_per_batch_epochs_equal_one_epoch(spark, scratch):
