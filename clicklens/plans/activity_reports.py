@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklens.operators import activity, quality, sessions
 from clicklens.plans import inputs
 from clicklens.sources.tables import read_table
+from clicklens.plans.sql_common import ACTIONS_CTE, summary_cte
 
 
 def hourly_action_volume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,9 +35,7 @@ def actions_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "user_visit_action")
     return quality.actions_data_quality(raw, inputs.users(spark, base_dir), inputs.cities(spark, base_dir))
 
-
 # Reference SQL (DuckDB) for the exact reports above.
-from clicklens.plans.sql_common import ACTIONS_CTE, summary_cte  # noqa: E402
 
 _KINDS = """count(*) FILTER (WHERE search_keyword IS NOT NULL)::BIGINT AS search_count,
   count(*) FILTER (WHERE click_category_id IS NOT NULL)::BIGINT AS click_count,

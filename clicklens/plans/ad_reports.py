@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import ads
 from clicklens.plans import inputs
 from clicklens.plans.workspace import materialize
+from clicklens.plans.sql_common import CLICKS_CTES
 
 
 def parse_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,9 +76,7 @@ def ad_blacklist_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The blacklist computed over the whole log at once."""
     return _clicks_and_bans(spark, base_dir)[1]
 
-
 # Reference SQL (DuckDB) for the reports above and the stream's final tables.
-from clicklens.plans.sql_common import CLICKS_CTES  # noqa: E402
 
 PARSE_AD_CLICKS_SQL = f"""WITH {CLICKS_CTES}
 SELECT record_id, batch_id, event_time, date, hour::INTEGER AS hour, minute::INTEGER AS minute, province, city, user_id, ad_id

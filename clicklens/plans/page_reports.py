@@ -10,6 +10,7 @@ from clicklens.operators.categories import cohort_actions
 from clicklens.params import DEFAULT_PARAMS, TaskParams
 from clicklens.plans import inputs
 from clicklens.plans.session_reports import DEFAULT_TASK_ID, session_cohort
+from clicklens.plans.sql_common import ACTIONS_CTE, COHORT_CTES, PAGE_RANGE, SESSION_RANGE
 
 
 def _ranged(spark, base_dir, params):
@@ -60,9 +61,7 @@ def exit_page_rates(spark: SparkSession, base_dir: str, params: TaskParams = DEF
 def session_page_paths(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
     return pages.session_page_paths(_ranged(spark, base_dir, params))
 
-
 # Reference SQL (DuckDB) for the reports above, with default parameters.
-from clicklens.plans.sql_common import ACTIONS_CTE, COHORT_CTES, PAGE_RANGE, SESSION_RANGE  # noqa: E402
 
 _PATH_STEPS = "steps AS (SELECT * FROM (VALUES (1, 1, 2), (2, 2, 3), (3, 3, 4), (4, 4, 5), (5, 5, 6), (6, 6, 7)) AS t(step, from_page, to_page))"
 

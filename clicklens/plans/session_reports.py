@@ -15,6 +15,17 @@ from clicklens.operators.actions import actions_in_range
 from clicklens.params import DEFAULT_PARAMS, TaskParams
 from clicklens.plans import inputs
 from clicklens.plans.workspace import materialize
+from clicklens.plans.sql_common import (
+    ACTIONS_CTE,
+    COHORT_CTES,
+    PAGE_RANGE,
+    SESSION_RANGE,
+    STEP_BUCKET_SQL,
+    VISIT_BUCKET_SQL,
+    events_cte,
+    share_columns,
+    summary_cte,
+)
 
 DEFAULT_TASK_ID = "adhoc"
 
@@ -159,19 +170,7 @@ def top10_session(
 def category_conversion_rates(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
     return cat.category_conversion_rates(inputs.ranged_actions(spark, base_dir, params), params)
 
-
 # Reference SQL (DuckDB) for the reports above, with default parameters.
-from clicklens.plans.sql_common import (  # noqa: E402
-    ACTIONS_CTE,
-    COHORT_CTES,
-    PAGE_RANGE,
-    SESSION_RANGE,
-    STEP_BUCKET_SQL,
-    VISIT_BUCKET_SQL,
-    events_cte,
-    share_columns,
-    summary_cte,
-)
 
 NORMALIZE_ACTIONS_SQL = f"WITH {ACTIONS_CTE} SELECT * FROM actions"
 
