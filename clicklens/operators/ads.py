@@ -178,10 +178,12 @@ def ad_ban_reasons(clicks: DataFrame, blacklist: DataFrame, threshold: int = CLI
 
 
 def ad_user_click_count(accepted: DataFrame) -> DataFrame:
+    """Accepted clicks per (day, user, ad)."""
     return accepted.groupBy("date", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def ad_stat(accepted: DataFrame) -> DataFrame:
+    """Accepted clicks per (day, province, city, ad)."""
     return accepted.groupBy("date", "province", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
@@ -206,6 +208,7 @@ def ad_click_trend(accepted: DataFrame) -> DataFrame:
 
 
 def minute_start(date: Column, hour: Column, minute: Column) -> Column:
+    """The start of a UTC minute from its date, hour and minute."""
     return F.timestamp_seconds(
         F.unix_seconds(date.cast("timestamp")) + hour.cast("bigint") * 3600 + minute.cast("bigint") * 60
     )
@@ -239,6 +242,7 @@ def ad_province_share(province_totals: DataFrame) -> DataFrame:
 
 
 def ad_daily_totals(accepted: DataFrame) -> DataFrame:
+    """Per (day, ad): accepted clicks and the distinct users and provinces they came from."""
     return accepted.groupBy("date", "ad_id").agg(
         F.count(F.lit(1)).alias("click_count"),
         F.countDistinct("user_id").alias("user_count"),

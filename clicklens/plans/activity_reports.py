@@ -11,27 +11,33 @@ from clicklens.plans.sql_common import ACTIONS_CTE, summary_cte
 
 
 def hourly_action_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions of each kind, distinct sessions and users per UTC hour of action time."""
     return activity.hourly_action_volume(inputs.actions(spark, base_dir))
 
 
 def user_session_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: sessions, actions of each kind, visit seconds, first and last activity."""
     acts = inputs.actions(spark, base_dir)
     return activity.user_session_profile(acts, sessions.session_summary(acts))
 
 
 def keyword_session_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches, sessions and users per keyword, case and spacing variants merged."""
     return activity.keyword_session_counts(inputs.actions(spark, base_dir))
 
 
 def approx_distinct_sessions_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact views and sketched distinct sessions and users per (date, page)."""
     return activity.approx_distinct_sessions_per_page(inputs.actions(spark, base_dir))
 
 
 def approx_visit_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session count and approximate p50/p90/p99 visit length per day of session start."""
     return activity.approx_visit_length_quantiles(sessions.session_summary(inputs.actions(spark, base_dir)))
 
 
 def actions_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation counts of the raw action table per load date."""
     raw = read_table(spark, base_dir, "user_visit_action")
     return quality.actions_data_quality(raw, inputs.users(spark, base_dir), inputs.cities(spark, base_dir))
 

@@ -18,10 +18,12 @@ from clicklens.plans.sql_common import CLICKS_CTES
 
 
 def parse_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed clicks of every valid log line, with feed batch and UTC reporting keys."""
     return ads.parse_ad_clicks(inputs.ad_log(spark, base_dir))
 
 
 def ad_click_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log records whose line cannot be parsed, unchanged."""
     return ads.ad_click_rejects(inputs.ad_log(spark, base_dir))
 
 
@@ -31,33 +33,40 @@ def _clicks_and_bans(spark, base_dir, threshold=ads.CLICK_THRESHOLD):
 
 
 def accepted_clicks(spark: SparkSession, base_dir: str, threshold: int = ads.CLICK_THRESHOLD) -> DataFrame:
+    """Valid clicks minus those of banned users after their ban batch."""
     clicks, bans = _clicks_and_bans(spark, base_dir, threshold)
     return ads.accepted_clicks(clicks, bans)
 
 
 def province_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per (day, province, ad) over the whole log."""
     acc = accepted_clicks(spark, base_dir)
     return acc.groupBy("date", "province", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def ad_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (day, ad): accepted clicks, distinct users and distinct provinces."""
     return ads.ad_daily_totals(accepted_clicks(spark, base_dir))
 
 
 def ad_province_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ad's share of its (day, province) accepted clicks."""
     return ads.ad_province_share(province_ad_clicks(spark, base_dir))
 
 
 def blacklist_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event day: valid, accepted and dropped clicks and users with dropped clicks."""
     clicks, bans = _clicks_and_bans(spark, base_dir)
     return ads.blacklist_impact(clicks, bans)
 
 
 def ad_click_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid clicks per arrival day and lateness band, with the largest lateness."""
     return ads.ad_click_lateness(ads.parse_ad_clicks(inputs.ad_log(spark, base_dir), keep_arrival=True))
 
 
 def ad_ban_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every ban, the (day, ad) counts that went over the threshold."""
     clicks, bans = _clicks_and_bans(spark, base_dir)
     return ads.ad_ban_reasons(clicks, bans)
 
@@ -69,6 +78,7 @@ def ad_click_trend_last_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_ad(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched distinct users per (day, ad) over all valid clicks."""
     return ads.approx_distinct_users_per_ad(ads.parse_ad_clicks(inputs.ad_log(spark, base_dir)))
 
 

@@ -28,18 +28,22 @@ def actions(
 
 
 def users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user dimension."""
     return read_table(spark, base_dir, "user_info")
 
 
 def products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension."""
     return read_table(spark, base_dir, "product_info")
 
 
 def cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The city dimension."""
     return read_table(spark, base_dir, "city_info")
 
 
 def ad_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ad-click log as a static table."""
     return read_table(spark, base_dir, "ad_click_log")
 
 

@@ -18,14 +18,17 @@ def _ranged(spark, base_dir, params):
 
 
 def page_transitions(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Page-to-page hops of each session in time order."""
     return pages.page_transitions(_ranged(spark, base_dir, params))
 
 
 def page_hop_counts(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Hops matching each step of the target page path."""
     return pages.page_hop_counts(_ranged(spark, base_dir, params), params.target_page_flow)
 
 
 def entry_page_views(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Actions on the first page of the target path."""
     return pages.entry_page_views(_ranged(spark, base_dir, params), params.target_page_flow)
 
 
@@ -37,6 +40,7 @@ def page_split_ratio(
 
 
 def page_split_ratio_by_day(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Page-path conversion rates computed per action date."""
     return pages.page_split_ratio_by_day(_ranged(spark, base_dir, params), params.target_page_flow)
 
 
@@ -47,18 +51,22 @@ def cohort_page_split_ratio(spark: SparkSession, base_dir: str, params: TaskPara
 
 
 def page_transition_matrix(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every hop count and its share of the hops leaving the same page."""
     return pages.page_transition_matrix(pages.page_transitions(_ranged(spark, base_dir, params)))
 
 
 def landing_page_counts(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Sessions by the page of their first action."""
     return pages.landing_page_counts(_ranged(spark, base_dir, params))
 
 
 def exit_page_rates(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per page: views, sessions ending on it and their ratio."""
     return pages.exit_page_rates(_ranged(spark, base_dir, params))
 
 
 def session_page_paths(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """The page path of each session in time order."""
     return pages.session_page_paths(_ranged(spark, base_dir, params))
 
 # Reference SQL (DuckDB) for the reports above, with default parameters.

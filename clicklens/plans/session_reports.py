@@ -59,14 +59,17 @@ def session_stat_ratio(
 
 
 def visit_length_histogram(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Cohort sessions per visit-length bucket, all nine present."""
     return sessions.visit_length_histogram(session_cohort(spark, base_dir, params))
 
 
 def step_length_histogram(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Cohort sessions per step-length bucket, all six present."""
     return sessions.step_length_histogram(session_cohort(spark, base_dir, params))
 
 
 def cohort_funnel_counts(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Sessions in range, with a known user, in the cohort, and of zero length."""
     return sessions.cohort_funnel_counts(
         inputs.ranged_actions(spark, base_dir, params), inputs.users(spark, base_dir), params
     )
@@ -102,6 +105,7 @@ def session_stat_ratio_by_day(spark: SparkSession, base_dir: str, params: TaskPa
 
 
 def sessions_per_hour(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Cohort sessions by UTC day and hour of their start."""
     return sampling.sessions_per_hour(session_cohort(spark, base_dir, params))
 
 
@@ -140,6 +144,7 @@ def category_events(spark: SparkSession, base_dir: str, params: TaskParams = DEF
 
 
 def category_scorecard(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Clicks, orders and payments of every category the cohort touched."""
     return cat.category_scorecard(_cohort_events(spark, base_dir, params))
 
 
@@ -152,10 +157,12 @@ def top10_category(
 
 
 def category_session_clicks(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """The cohort's clicks per (category, session)."""
     return cat.category_session_clicks(_cohort_events(spark, base_dir, params))
 
 
 def top10_session_from(events: DataFrame, params: TaskParams, task_id: str) -> DataFrame:
+    """The top sessions of the leading categories from a table of cohort events."""
     top = cat.top_categories(cat.category_scorecard(events), params.top_categories)
     return cat.top_sessions(cat.category_session_clicks(events), top, params.top_sessions, task_id)
 
@@ -168,6 +175,7 @@ def top10_session(
 
 
 def category_conversion_rates(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per category over all sessions: clicks, orders, payments and their rates."""
     return cat.category_conversion_rates(inputs.ranged_actions(spark, base_dir, params), params)
 
 # Reference SQL (DuckDB) for the reports above, with default parameters.

@@ -113,6 +113,7 @@ PRODUCT_STATUS_SQL = """CASE WHEN json_valid(extend_info) AND json_type(extend_i
 
 # Category events of the actions in ``src``: one row per click, ordered and paid category.
 def events_cte(name: str, src: str, keep: str = "session_id") -> str:
+    """A CTE of the category events (click, order, pay) of the actions in ``src``."""
     keep_sel = f"{keep}, " if keep else ""
     return f"""{name} AS (
   SELECT {keep_sel}click_category_id AS category_id, 'click' AS kind FROM {src} WHERE click_category_id IS NOT NULL

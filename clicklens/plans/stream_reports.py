@@ -50,28 +50,35 @@ def ad_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ad_user_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per (day, user, ad) kept by the stream job."""
     return _run(spark, base_dir, "ads").read("ad_user_click_count")
 
 
 def ad_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Banned users with the feed batch of their ban, kept by the stream job."""
     return _run(spark, base_dir, "ads").read("ad_blacklist")
 
 
 def ad_stat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running accepted clicks per (day, province, city, ad) kept by the stream job."""
     return _run(spark, base_dir, "ads").read("ad_stat")
 
 
 def ad_province_top3(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three leading ads per (day, province) kept by the stream job."""
     return _run(spark, base_dir, "ads").read("ad_province_top3")
 
 
 def ad_click_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per ad and event minute, kept as history by the stream job."""
     return _run(spark, base_dir, "ads").read("ad_click_trend")
 
 
 def ad_city_click_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running valid clicks per (day, province, city, ad) from the standalone stream."""
     return _run(spark, base_dir, "city").read()
 
 
 def ad_click_trend_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute clicks per ad from the standalone watermarked stream."""
     return _run(spark, base_dir, "watermark").read()

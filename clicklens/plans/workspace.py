@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables (``spark.checkpoint.dir``)."""
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")

@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 @dataclass(frozen=True)
 class EpochTable:
+    """One stream output table: its path, schema, key columns and how epochs reduce."""
     path: str
     schema: StructType
     keys: tuple[str, ...] = ()
