@@ -110,9 +110,18 @@ def ad_click_rejects(log: DataFrame) -> DataFrame:
 
 
 def batch_click_counts(clicks: DataFrame) -> DataFrame:
-    """Valid clicks per (user, day, ad, batch): the input of the ban rule,
-    usually orders of magnitude smaller than the clicks themselves."""
-    return clicks.groupBy("user_id", "date", "ad_id", "batch_id").agg(F.count(F.lit(1)).alias("clicks"))
+    """Valid clicks per (user, day, ad, batch): the input of the ban rule.
+
+    The clicks are hash-partitioned once by (user, day, ad); that partitioning
+    serves both this count and the running sum over batches that follows, so
+    the rule costs one shuffle of narrow rows instead of two.
+    """
+    return (
+        clicks.select("user_id", "date", "ad_id", "batch_id")
+        .repartition("user_id", "date", "ad_id")
+        .groupBy("user_id", "date", "ad_id", "batch_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
 
 
 def ban_candidates(per_batch: DataFrame, prior_totals: DataFrame | None, threshold: int) -> DataFrame:
