@@ -44,7 +44,7 @@ def _as_set(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _expected_checks(user_counts, bans, stat, top, trend):
+def _assert_golden_tables(user_counts, bans, stat, top, trend):
     d = dt.date(2026, 5, 1)
     assert _as_set(user_counts) == [(d, 1, 1, 4), (d, 2, 1, 2), (d, 2, 2, 2)]
     assert _as_set(bans) == [(1, 1)]
@@ -58,7 +58,7 @@ def test_golden_feed_as_one_batch(spark):
     clicks = ads.parse_ad_clicks(log)
     bans = ads.ad_blacklist(clicks, threshold=2)
     acc = ads.accepted_clicks(clicks, bans)
-    _expected_checks(
+    _assert_golden_tables(
         ads.ad_user_click_count(acc),
         bans,
         ads.ad_stat(acc),
@@ -94,7 +94,7 @@ def test_golden_feed_as_stream_with_restart(spark, scratch):
     job2 = AdStreamJob(spark, f"{scratch}/tables", threshold=2)
     q2 = job2.start(file_log_stream(spark, src, glob="*.parquet"), f"{scratch}/ckpt", available_now=True)
     q2.awaitTermination()
-    _expected_checks(*_job_tables(job2))
+    _assert_golden_tables(*_job_tables(job2))
     assert job2.read("ad_click_rejects").count() == 1
 
 
@@ -109,7 +109,7 @@ def test_rerunning_an_epoch_changes_nothing(spark, scratch):
     job.process_batch(log_df(spark, batches[1]), 1)
     job.process_batch(log_df(spark, batches[2]), 2)
     assert [_as_set(t) for t in _job_tables(job)] == before
-    _expected_checks(*_job_tables(job))
+    _assert_golden_tables(*_job_tables(job))
 
 
 def test_snapshots_keep_results_and_reruns_exact(spark, scratch):
@@ -119,19 +119,19 @@ def test_snapshots_keep_results_and_reruns_exact(spark, scratch):
     for epoch, rows in enumerate(batches):
         job.process_batch(log_df(spark, rows), epoch)
     assert job.snapshot_epoch == 2
-    _expected_checks(*_job_tables(job))
+    _assert_golden_tables(*_job_tables(job))
     job.process_batch(log_df(spark, batches[2]), 2)
-    _expected_checks(*_job_tables(job))
+    _assert_golden_tables(*_job_tables(job))
     every_two = AdStreamJob(spark, f"{scratch}/snap2", threshold=2, snapshot_every=2)
     every_two.create_tables()
     for epoch, rows in enumerate(batches):
         every_two.process_batch(log_df(spark, rows), epoch)
     assert every_two.snapshot_epoch == 1
-    _expected_checks(*_job_tables(every_two))
+    _assert_golden_tables(*_job_tables(every_two))
     resumed = AdStreamJob(spark, f"{scratch}/snap2", threshold=2, snapshot_every=2)
     resumed.create_tables()
     assert resumed.snapshot_epoch == 1
-    _expected_checks(*_job_tables(resumed))
+    _assert_golden_tables(*_job_tables(resumed))
 
 
 def test_per_batch_epochs_equal_one_epoch(spark, scratch):
@@ -139,7 +139,7 @@ def test_per_batch_epochs_equal_one_epoch(spark, scratch):
     one = AdStreamJob(spark, f"{scratch}/one", threshold=2)
     one.create_tables()
     one.process_batch(log_df(spark, [r for b in batches for r in b]), 0)
-    _expected_checks(*_job_tables(one))
+    _assert_golden_tables(*_job_tables(one))
 
 
 def test_parse_rules(spark):
