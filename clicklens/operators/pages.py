@@ -132,15 +132,18 @@ def landing_page_counts(actions: DataFrame) -> DataFrame:
 
 
 def exit_page_rates(actions: DataFrame) -> DataFrame:
-    """Per page: views, sessions ending on it and their ratio."""
-    last = actions.groupBy("session_id").agg(F.max(F.struct(*_order())).alias("_last"))
-    exits = last.groupBy(F.col("_last.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("exit_count"))
-    views = actions.groupBy("page_id").agg(F.count(F.lit(1)).alias("view_count"))
-    return views.join(exits, "page_id", "left").select(
-        "page_id",
-        "view_count",
-        F.coalesce("exit_count", F.lit(0)).cast("bigint").alias("exit_count"),
-        (F.coalesce("exit_count", F.lit(0)) / F.col("view_count")).alias("exit_rate"),
+    """Per page: views, sessions ending on it and their ratio.
+
+    One pass: a session window marks each session's last action, and one
+    aggregate per page counts views and exits together.
+    """
+    w = Window.partitionBy("session_id").orderBy(*_order())
+    marked = actions.select("page_id", F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    counts = marked.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("view_count"), F.count_if("_last").alias("exit_count")
+    )
+    return counts.select(
+        "page_id", "view_count", "exit_count", (F.col("exit_count") / F.col("view_count")).alias("exit_rate")
     )
 
 
