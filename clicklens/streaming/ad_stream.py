@@ -129,15 +129,12 @@ class AdStreamJob:
         A snapshot counts once its marker exists; the marker is written after
         all six tables, so a snapshot interrupted half-way is ignored.
         """
-        from pyspark.errors import AnalysisException
-
         for table in self.tables.values():
             table.create(self.spark)
-        try:
-            marks = self.spark.read.schema("snapshot_epoch bigint").parquet(self._snapshot_marks)
-            latest = marks.agg(F.max("snapshot_epoch")).collect()[0][0]
-        except AnalysisException:
-            latest = None
+        empty = self.spark.createDataFrame([], "snapshot_epoch bigint")
+        empty.write.mode("overwrite").parquet(f"{self._snapshot_marks}/upto=-1")
+        marks = self.spark.read.schema("snapshot_epoch bigint").parquet(self._snapshot_marks)
+        latest = marks.agg(F.max("snapshot_epoch")).collect()[0][0]
         self.snapshot_epoch = None if latest is None else int(latest)
 
     def read(self, name: str) -> DataFrame:
