@@ -174,3 +174,45 @@ def session_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "session-job",
         new_run_dir(spark, "session_job"),
     )
+
+
+def normalize_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type the raw action table of a folder, write it partitioned by date
+    under a fresh folder of the shared work area, and return it as read back."""
+    from clicklens.plans.workspace import new_run_dir
+    from clicklens.sources.tables import read_table
+
+    path = f"{new_run_dir(spark, 'actions')}/user_visit_action"
+    write_actions(read_table(spark, base_dir, "user_visit_action"), path)
+    return read_actions(spark, path)
+
+
+def page_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the page conversion job with default parameters over a folder of
+    tables and return the rows it appended."""
+    from clicklens.plans import inputs
+    from clicklens.plans.session_reports import DEFAULT_TASK_ID
+    from clicklens.plans.workspace import new_run_dir
+
+    params = TaskParams()
+    actions = inputs.ranged_actions(spark, base_dir, params)
+    return run_page_job(spark, actions, params, DEFAULT_TASK_ID, new_run_dir(spark, "page_job"))
+
+
+def area_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the area job with default parameters over a folder of tables and
+    return the rows it appended."""
+    from clicklens.plans import inputs
+    from clicklens.plans.session_reports import DEFAULT_TASK_ID
+    from clicklens.plans.workspace import new_run_dir
+
+    params = TaskParams()
+    return run_area_job(
+        spark,
+        inputs.ranged_actions(spark, base_dir, params),
+        inputs.cities(spark, base_dir),
+        inputs.products(spark, base_dir),
+        params,
+        DEFAULT_TASK_ID,
+        new_run_dir(spark, "area_job"),
+    )
