@@ -22,6 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     )
     labels = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    if labels.isEmpty():
+        return labels
     while True:
         seen = (
             both.join(labels, both["b"] == labels["id"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected_components
 from clicklens.llm.text import mix, row_starts, split_words
-from clicklens.plans.workspace import materialize
+from clicklens.plans.workspace import materialize, new_run_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -161,7 +161,7 @@ def weighted_jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs (a, b, text_a, text_b) that are similar enough."""
+    """Keep the pairs (class_a, class_b, text_a, text_b) that are similar enough."""
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
@@ -169,16 +169,25 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select([0, 1]).filter(pa.array(similar))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The candidate ``pairs`` (a, b) whose shingle multisets really overlap."""
+def _joined_classes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the documents ``a`` and ``b`` of each pair, and join the classes
+    (``class_a``, ``class_b``) of those whose shingle multisets really overlap:
+    ``id`` and ``component`` of each class that is linked to another."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return materialize(
+    similar = (
         pairs.join(left, "a")
         .join(right, "b")
-        .select("a", "b", "text_a", "text_b")
+        .select("class_a", "class_b", "text_a", "text_b")
         .mapInArrow(_verified, "a long, b long")
     )
+    return connected_components(similar.distinct())
+
+
+def _relabelled(table: DataFrame, classes: DataFrame) -> DataFrame:
+    """``table`` with its ``class`` replaced by the component it now belongs to."""
+    renamed = classes.select(F.col("id").alias("class"), "component")
+    return table.join(renamed, "class", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -191,11 +200,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     without words, null ones included, equal each other and nothing else.  An
     empty table gives an empty result.
 
-    Equal texts are reduced to one before any comparison.  In each band, the
-    texts with the same key are compared with one of them, not with each
-    other, so a group of thousands of near copies costs a comparison per
-    copy.  Bands whose texts still belong to several classes are compared
-    again with another member, until a round over all of them adds no link.
+    Equal texts are reduced to one before any comparison.  Texts with the same band
+    key are compared with one of them, not with each other: first every text with
+    the one it shares most keys with, so a group of thousands of near copies costs
+    a comparison per copy.  Keys whose texts still belong to several classes are
+    taken up again with another member, until a round over all of them adds no link.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
@@ -206,46 +215,49 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     keyed = materialize(unique.select("id", F.explode("keys").alias("key")))
     crowded = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     members = materialize(keyed.join(crowded, "key").select("key", "id", "leader"))
+    # only texts that share a key with another are ever compared
+    folder = new_run_dir(docs.sparkSession, "near_duplicates")
+    texts.join(members.select("id").distinct(), "id", "left_semi").write.parquet(folder)
+    texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
-    pairs = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    checked = pairs = materialize(pairs)
-    links = _links(pairs, texts)
-    classes = connected_components(links)
-    turn = 0
-    while True:
-        turn += 1
-        placed = members.join(classes, "id", "left").select(
-            "key", "id", F.coalesce("component", "id").alias("class")
-        )
-        # another leader for every band key that holds several classes
-        open_keys = (
-            placed.groupBy("key")
+    pairs = (
+        members.where("id <> leader")
+        .groupBy("id", "leader")
+        .count()
+        .groupBy(F.col("id").alias("a"))
+        .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
+        .select("a", "b", F.col("a").alias("class_a"), F.col("b").alias("class_b"))
+    )
+    merged = [_joined_classes(pairs, texts)]
+    members = members.select("key", "id", F.col("id").alias("class"))
+    while not merged[-1].isEmpty():
+        members = _relabelled(members, merged[-1])
+        # another leader for every key that holds several classes
+        turn = F.lit(len(merged))
+        several = (
+            members.groupBy("key")
             .agg(
                 F.min("class").alias("low"),
                 F.max("class").alias("high"),
-                F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "class")).alias("leader"),
+                F.min(F.struct(F.xxhash64("id", turn), "id", "class")).alias("leader"),
             )
             .where("low < high")
-            .select("key", F.col("leader.id").alias("b"), F.col("leader.class").alias("b_class"))
+            .select("key", "leader")
         )
+        open_members = materialize(members.join(several, "key"))
         pairs = (
-            placed.join(open_keys, "key")
-            .where("class <> b_class")
-            .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+            open_members.where(F.col("class") != F.col("leader.class"))
+            .select(F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("class").alias("class_a"), F.col("leader.class").alias("class_b"))
             .distinct()
         )
-        pairs = materialize(pairs.join(checked, ["a", "b"], "left_anti"))
-        found = _links(pairs, texts)
-        if found.isEmpty():
-            break
-        links, checked = links.union(found), checked.union(pairs)
-        classes = connected_components(links)
+        merged.append(_joined_classes(pairs, texts))
+        members = open_members.select("key", "id", "class")
 
     kept = sketches.groupBy(*content).agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     shared = kept.where("copies > 1").select(*content, "text_id")
-    return (
-        sketches.join(shared, content, "left")
-        .select(F.col("id").alias("doc_id"), F.coalesce("text_id", "id").alias("text_id"))
-        .join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
-        .select("doc_id", F.coalesce("component", "text_id").alias("class_id"), "text_id")
+    placed = sketches.join(shared, content, "left").select(
+        F.col("id").alias("doc_id"), F.coalesce("text_id", "id").alias("text_id"), F.coalesce("text_id", "id").alias("class")
     )
+    for classes in merged[:-1]:
+        placed = _relabelled(placed, classes)
+    return placed.select("doc_id", F.col("class").alias("class_id"), "text_id")
