@@ -190,6 +190,42 @@ def _relabelled(table: DataFrame, classes: DataFrame) -> DataFrame:
     return table.join(renamed, "class", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
 
 
+def _band_triples() -> list[tuple[int, int, int]]:
+    steps = ((1, 3), (2, 7), (4, 9), (5, 11), (6, 14), (8, 13))
+    return [(i, (i + a) % BANDS, (i + b) % BANDS) for a, b in steps for i in range(BANDS)]
+
+
+def _open_members(members: DataFrame, merged: DataFrame | None, turn: int) -> DataFrame:
+    """The members (``key``, ``id``, ``class``) of keys that hold several classes after
+    ``merged``, and for each key one of them as ``leader``, another one each turn."""
+    if merged is not None:
+        members = _relabelled(members, merged)
+    leaders = (
+        members.groupBy("key")
+        .agg(
+            F.min("class").alias("low"),
+            F.max("class").alias("high"),
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "class")).alias("leader"),
+        )
+        .where("low < high")
+        .select("key", "leader")
+    )
+    return materialize(members.join(leaders, "key"))
+
+
+def _closest(candidates: DataFrame) -> DataFrame:
+    """For each text the leader it shares most keys with, as a pair to compare."""
+    if "class" not in candidates.columns:
+        candidates = candidates.select("id", F.col("id").alias("class"), F.struct(F.col("leader").alias("id"), F.col("leader").alias("class")).alias("leader"))
+    return (
+        candidates.groupBy(F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("leader.id").alias("b"), F.col("leader.class").alias("class_b"))
+        .count()
+        .groupBy("a", "class_a")
+        .agg(F.max_by(F.struct("b", "class_b"), F.struct("count", -F.col("b"))).alias("best"))
+        .select("a", "class_a", "best.b", "best.class_b")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``; others ignored).
 
@@ -203,8 +239,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts are reduced to one before any comparison.  Texts with the same band
     key are compared with one of them, not with each other: first every text with
     the one it shares most keys with, so a group of thousands of near copies costs
-    a comparison per copy.  Keys whose texts still belong to several classes are
-    taken up again with another member, until a round over all of them adds no link.
+    a comparison per copy.  Texts whose keys still hold several classes are compared
+    again under finer keys, with other members, until a round over all of them adds
+    no link.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
@@ -213,45 +250,32 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     content = ["content_a", "content_b"]
     unique = sketches.groupBy(*content).agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
     keyed = materialize(unique.select("id", F.explode("keys").alias("key")))
-    crowded = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    members = materialize(keyed.join(crowded, "key").select("key", "id", "leader"))
+    crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(keyed.join(crowded, "key"))
+    # copies resemble their original more than each other, so the original's keys
+    # are the most crowded ones: the text with the largest sum leads each key
+    central = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    weighed = materialize(members.join(central, "id").select("key", "id", "weight"))
+    leaders = weighed.groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"))
+    members = materialize(weighed.select("key", "id").join(leaders, "key"))
     # only texts that share a key with another are ever compared
     folder = new_run_dir(docs.sparkSession, "near_duplicates")
     texts.join(members.select("id").distinct(), "id", "left_semi").write.parquet(folder)
     texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
-    pairs = (
-        members.where("id <> leader")
-        .groupBy("id", "leader")
-        .count()
-        .groupBy(F.col("id").alias("a"))
-        .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
-        .select("a", "b", F.col("a").alias("class_a"), F.col("b").alias("class_b"))
-    )
-    merged = [_joined_classes(pairs, texts)]
+    merged = [_joined_classes(_closest(members.where("id <> leader").select("id", "leader")), texts)]
     members = members.select("key", "id", F.col("id").alias("class"))
+    members = _open_members(members, merged[-1], turn=0).select("id", "class").distinct()
+    # texts that agree in three bands are mostly similar enough, so these keys
+    # split a large group of texts that share no more than a passage
+    finer = F.array(*(F.xxhash64(*(F.col("keys")[i] for i in bands)) for bands in _band_triples()))
+    members = materialize(members.join(unique.select("id", "keys"), "id").select(F.explode(finer).alias("key"), "id", "class"))
     while not merged[-1].isEmpty():
-        members = _relabelled(members, merged[-1])
-        # another leader for every key that holds several classes
-        turn = F.lit(len(merged))
-        several = (
-            members.groupBy("key")
-            .agg(
-                F.min("class").alias("low"),
-                F.max("class").alias("high"),
-                F.min(F.struct(F.xxhash64("id", turn), "id", "class")).alias("leader"),
-            )
-            .where("low < high")
-            .select("key", "leader")
-        )
-        open_members = materialize(members.join(several, "key"))
-        pairs = (
-            open_members.where(F.col("class") != F.col("leader.class"))
-            .select(F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("class").alias("class_a"), F.col("leader.class").alias("class_b"))
-            .distinct()
-        )
-        merged.append(_joined_classes(pairs, texts))
-        members = open_members.select("key", "id", "class")
+        # the classes in ``members`` are up to date with all merges but, after the first round, the last
+        members = _open_members(members, merged[-1] if len(merged) > 1 else None, turn=len(merged))
+        others = members.where(F.col("class") != F.col("leader.class"))
+        merged.append(_joined_classes(_closest(others.select("id", "class", "leader")), texts))
+        members = members.select("key", "id", "class")
 
     kept = sketches.groupBy(*content).agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     shared = kept.where("copies > 1").select(*content, "text_id")
