@@ -159,7 +159,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Da
     """``docs`` with later copies of repeated line runs deleted from ``text``.
 
     A run is a sequence of lines of at least ``min_words`` words in all; blanks
-    at the ends of lines and lines without words do not matter for equality.
+    at the ends of lines and lines without words do not matter for equality, and such
+    empty lines may stay between deleted ones.
     Its first occurrence, by ``doc_id`` and position, stays.  All rows and
     columns of ``docs`` are kept, plus ``removed_lines``, the number of deleted
     lines; a document made of repeated runs only is left with an empty text.
