@@ -54,7 +54,8 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 def parse_action_time(col: Column) -> Column:
     """``yyyy-MM-dd H:mm:ss`` with a one- or two-digit hour; anything else is NULL."""
-    return F.try_to_timestamp(col, F.lit(ACTION_TIME_PATTERN))
+    # the parser itself would also take an hour of three digits
+    return F.when(col.rlike(r"^\d{4}-\d\d-\d\d \d{1,2}:\d\d:\d\d\z"), F.try_to_timestamp(col, F.lit(ACTION_TIME_PATTERN)))
 
 
 def id_list(name: str) -> Column:

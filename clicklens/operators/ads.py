@@ -17,11 +17,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.plans.workspace import materialize
+
 BATCH_SECONDS = 5
 DEFAULT_BATCH_ORIGIN = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 CLICK_THRESHOLD = 100
 
-_INT64_TEXT = r"^[+-]?[0-9]+$"
+# \z, unlike $, does not match before a final line end
+_INT64_TEXT = r"^[+-]?[0-9]+\z"
+# the largest distance from 1970 that a timestamp holds, in milliseconds
+_MAX_MILLIS = (2**63 - 1) // 1000
 
 CLICK_COLUMNS = [
     "record_id",
@@ -58,13 +63,21 @@ def _is_int64(field: Column) -> Column:
     return field.rlike(_INT64_TEXT) & field.try_cast("bigint").isNotNull()
 
 
+def _event_millis(field: Column) -> Column:
+    """The event time, or NULL if no timestamp can hold it."""
+    millis = field.try_cast("bigint")
+    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis)
+
+
 def valid_line(line: Column) -> Column:
     """Exactly five single-space-separated fields; fields 1, 4 and 5 are 64-bit
-    decimal integers and fields 2 and 3 are not empty.  NULL is invalid."""
+    decimal integers, field 1 is a time that a timestamp can hold, and fields 2
+    and 3 are not empty.  NULL is invalid."""
     f = _fields(line)
     ok = (
         (F.size(f) == 5)
         & _is_int64(f.getItem(0))
+        & _event_millis(f.getItem(0)).isNotNull()
         & (f.getItem(1) != "")
         & (f.getItem(2) != "")
         & _is_int64(f.getItem(3))
@@ -83,7 +96,7 @@ def parse_ad_clicks(
         "record_id",
         *arrival,
         batch_id(F.col("arrival_time"), origin).alias("batch_id"),
-        F.timestamp_millis(f.getItem(0).try_cast("bigint")).alias("event_time"),
+        F.timestamp_millis(_event_millis(f.getItem(0))).alias("event_time"),
         f.getItem(1).alias("province"),
         f.getItem(2).alias("city"),
         f.getItem(3).try_cast("bigint").alias("user_id"),
@@ -112,13 +125,11 @@ def ad_click_rejects(log: DataFrame) -> DataFrame:
 def batch_click_counts(clicks: DataFrame) -> DataFrame:
     """Valid clicks per (user, day, ad, batch): the input of the ban rule.
 
-    The clicks are hash-partitioned once by (user, day, ad); that partitioning
-    serves both this count and the running sum over batches that follows, so
-    the rule costs one shuffle of narrow rows instead of two.
+    Clicks are counted before they are shuffled, so a user who clicks one ad
+    without end does not send every click to one task.
     """
     return (
         clicks.select("user_id", "date", "ad_id", "batch_id")
-        .repartition("user_id", "date", "ad_id")
         .groupBy("user_id", "date", "ad_id", "batch_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )
@@ -172,7 +183,8 @@ def accepted_clicks(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
 def accepted_from_log(log: DataFrame, threshold: int = CLICK_THRESHOLD) -> DataFrame:
     """Accepted clicks of a whole log read as one batch."""
     clicks = parse_ad_clicks(log)
-    return accepted_clicks(clicks, ad_blacklist(clicks, threshold))
+    # written out, the bans have a known size: Spark broadcasts them or splits a heavy user
+    return accepted_clicks(clicks, materialize(ad_blacklist(clicks, threshold)))
 
 
 def ad_ban_reasons(clicks: DataFrame, blacklist: DataFrame, threshold: int = CLICK_THRESHOLD) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import area_level, city_label, join_distinct_sorted
-from clicklens.operators.dimensions import bounded_broadcast, product_status_labels
+from clicklens.operators.dimensions import product_status_labels
 
 
 def product_clicks(actions: DataFrame, params, *extra: str) -> DataFrame:
@@ -20,9 +20,9 @@ def product_clicks(actions: DataFrame, params, *extra: str) -> DataFrame:
 def clicks_with_area(clicks: DataFrame, cities: DataFrame) -> DataFrame:
     """Label each click with its city name and area; unknown or NULL cities drop out.
 
-    The city dimension is a few dozen rows and is broadcast after a size check.
+    Spark broadcasts the city dimension while it is small.
     """
-    dim = bounded_broadcast(cities.select("city_id", "city_name", "area"))
+    dim = cities.select("city_id", "city_name", "area")
     return clicks.join(dim, "city_id")
 
 
@@ -48,7 +48,7 @@ def area_top_products(counts: DataFrame, products: DataFrame, k: int, *extra: st
     per-task group limit before the window's shuffle.
     """
     labelled = product_status_labels(products)
-    known = counts.join(bounded_broadcast(labelled), "product_id")
+    known = counts.join(labelled, "product_id")
     w = Window.partitionBy(*extra, "area").orderBy(F.desc("click_count"), F.asc("product_id"))
     ranked = known.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
     return ranked.select(
@@ -69,7 +69,7 @@ def area_category_counts(actions: DataFrame, cities: DataFrame, params) -> DataF
     from clicklens.operators.actions import category_events
 
     ranged = actions.where(F.col("date").between(F.lit(params.start_date), F.lit(params.end_date)))
-    dim = bounded_broadcast(cities.select("city_id", "area"))
+    dim = cities.select("city_id", "area")
     events = category_events(ranged.join(dim, "city_id"), keep=["area"])
     return events.groupBy("area", "category_id").agg(
         F.count_if(F.col("kind") == "click").alias("click_count"),
@@ -89,7 +89,7 @@ def product_click_ranking(actions: DataFrame, products: DataFrame, params) -> Da
     counts = clicks.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("click_count"), F.countDistinct("session_id").alias("session_count")
     )
-    known = counts.join(bounded_broadcast(product_status_labels(products)), "product_id")
+    known = counts.join(product_status_labels(products), "product_id")
     w = Window.orderBy(F.desc("click_count"), F.asc("product_id"))
     return known.select(
         "product_id",

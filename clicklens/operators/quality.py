@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.columns import parse_action_time
 from clicklens.operators.actions import ACTION_COLUMNS
-from clicklens.operators.dimensions import bounded_broadcast
 
 
 def actions_data_quality(raw: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def actions_data_quality(raw: DataFrame, users: DataFrame, cities: DataFrame) ->
         (ts.isNotNull() & (F.date_format(ts, "yyyy-MM-dd") != F.col("date"))).alias("misfiled"),
     ).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"))
     known_users = users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    known_cities = bounded_broadcast(cities.select("city_id").distinct()).withColumn("_known_city", F.lit(True))
+    known_cities = cities.select("city_id").distinct().withColumn("_known_city", F.lit(True))
     flagged = keyed.join(known_users, "user_id", "left").join(known_cities, "city_id", "left")
     n = F.col("n")
     zero = F.lit(0).cast("bigint")

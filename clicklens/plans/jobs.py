@@ -17,6 +17,7 @@ from clicklens.operators import pages, sessions
 from clicklens.operators.actions import ACTION_COLUMNS, actions_in_range, normalize_actions
 from clicklens.operators.areas import area_product_clicks, area_top_products, clicks_with_area, product_clicks
 from clicklens.params import TaskParams
+from clicklens.plans import session_reports as session_reports_of
 from clicklens.plans.session_reports import session_random_extract_from, top10_session_from
 from clicklens.plans.workspace import materialize
 from clicklens.sinks.reports import append_report, replace_dates, replace_table_by_date
@@ -121,7 +122,9 @@ def load_actions(raw_load: DataFrame, path: str) -> None:
 
 def read_actions(spark: SparkSession, path: str) -> DataFrame:
     """The typed action table written by ``write_actions`` / ``load_actions``."""
-    return spark.read.parquet(path).select(*ACTION_COLUMNS)
+    typed = normalize_actions(spark.createDataFrame([], USER_VISIT_ACTION_SCHEMA)).select(*ACTION_COLUMNS)
+    # with its schema given, an empty table can be read as well
+    return spark.read.schema(typed.schema).parquet(path).select(*ACTION_COLUMNS)
 
 
 class IncrementalSessions:
@@ -132,10 +135,17 @@ class IncrementalSessions:
     a long chain of loads never replays earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, store_dir: str, version: int = 0):
+    def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store_dir = store_dir.rstrip("/")
-        self.version = version  # the last stored version; 0 when nothing is stored
+        self.version = self._latest()  # the last complete version; 0 when nothing is stored
+
+    def _latest(self) -> int:
+        """The latest version whose write was completed, also by an earlier process."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        store = hadoop.Path(self.store_dir)
+        done = store.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(hadoop.Path(store, "v*/_SUCCESS"))
+        return max((int(f.getPath().getParent().getName()[1:]) for f in done or ()), default=0)
 
     def current(self) -> DataFrame | None:
         if self.version == 0:
@@ -216,3 +226,33 @@ def area_job(spark: SparkSession, base_dir: str) -> DataFrame:
         DEFAULT_TASK_ID,
         new_run_dir(spark, "area_job"),
     )
+
+
+def _appended(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Append a run's rows to a table under a fresh folder of the shared work
+    area, and return the table."""
+    from clicklens.plans.workspace import new_run_dir
+
+    path = f"{new_run_dir(spark, name)}/{name}"
+    append_report(report, path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def session_ratio_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the cohort's length and depth shares of one run."""
+    return _appended(spark, session_reports_of.session_stat_ratio(spark, base_dir), "session_stat_ratio")
+
+
+def session_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the sample of cohort sessions of one run."""
+    return _appended(spark, session_reports_of.session_random_extract(spark, base_dir), "session_random_extract")
+
+
+def top_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the ten leading categories of one run."""
+    return _appended(spark, session_reports_of.top10_category(spark, base_dir), "top10_category")
+
+
+def top_session_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the leading sessions of the leading categories of one run."""
+    return _appended(spark, session_reports_of.top10_session(spark, base_dir), "top10_session")
