@@ -25,8 +25,8 @@ CLICK_THRESHOLD = 100
 
 # \z, unlike $, does not match before a final line end
 _INT64_TEXT = r"^[+-]?[0-9]+\z"
-# the largest distance from 1970 that a timestamp holds, in milliseconds
-_MAX_MILLIS = (2**63 - 1) // 1000
+# epoch milliseconds of the years 1 to 9999
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 CLICK_COLUMNS = [
     "record_id",
@@ -64,14 +64,14 @@ def _is_int64(field: Column) -> Column:
 
 
 def _event_millis(field: Column) -> Column:
-    """The event time, or NULL if no timestamp can hold it."""
+    """The event time, or NULL outside the years 1 to 9999."""
     millis = field.try_cast("bigint")
-    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis)
+    return F.when(millis.between(_FIRST_MILLIS, _LAST_MILLIS), millis)
 
 
 def valid_line(line: Column) -> Column:
     """Exactly five single-space-separated fields; fields 1, 4 and 5 are 64-bit
-    decimal integers, field 1 is a time that a timestamp can hold, and fields 2
+    decimal integers, field 1 is a time in the years 1 to 9999, and fields 2
     and 3 are not empty.  NULL is invalid."""
     f = _fields(line)
     ok = (
