@@ -3,7 +3,7 @@ and approximate reach for dashboards at full scale."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import approx_distinct, normalized_keyword
@@ -97,3 +97,26 @@ def approx_visit_length_quantiles(summary: DataFrame, accuracy: int = 10_000) ->
         F.col("_q")[1].cast("bigint").alias("p90"),
         F.col("_q")[2].cast("bigint").alias("p99"),
     )
+
+
+def user_retention(actions: DataFrame) -> DataFrame:
+    """Of the users first active on a day, how many are active again N days later.
+
+    Actions are reduced to one row per user and UTC day first.
+    """
+    days = actions.select("user_id", F.to_date("action_time").alias("day")).distinct()
+    first_day = F.min("day").over(Window.partitionBy("user_id"))
+    active = (
+        days.select(first_day.alias("first_day"), "day")
+        .groupBy("first_day", F.date_diff("day", "first_day").alias("day_number"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    # everyone is active on day 0, the largest count of a cohort
+    cohort = F.max("active_users").over(Window.partitionBy("first_day"))
+    return active.select(
+        "first_day",
+        "day_number",
+        cohort.alias("cohort_size"),
+        "active_users",
+        (F.col("active_users") / cohort).alias("retention_rate"),
+    )

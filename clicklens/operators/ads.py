@@ -203,6 +203,18 @@ def ad_user_click_count(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("date", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
+def ad_user_daily_profile(clicks: DataFrame, blacklist: DataFrame, threshold: int = CLICK_THRESHOLD) -> DataFrame:
+    """Per (day, user): accepted clicks, distinct ads, and whether that day's clicks led to a ban."""
+    per_ad = ad_user_click_count(accepted_clicks(clicks, blacklist))
+    banned = ad_ban_reasons(clicks, blacklist, threshold).select("date", "user_id", F.lit(True).alias("banned"))
+    return (
+        per_ad.groupBy("date", "user_id")
+        .agg(F.sum("click_count").alias("click_count"), F.count(F.lit(1)).alias("ad_count"))
+        .join(banned.distinct(), ["date", "user_id"], "left")
+        .na.fill(False, ["banned"])
+    )
+
+
 def ad_stat(accepted: DataFrame) -> DataFrame:
     """Accepted clicks per (day, province, city, ad)."""
     return accepted.groupBy("date", "province", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))

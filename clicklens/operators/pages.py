@@ -50,6 +50,11 @@ def flow_counts(actions: DataFrame, flow, *group_cols: str) -> DataFrame:
     paired = actions.select(
         *group_cols, F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("to_page")
     )
+    return _count_steps(paired, flow, *group_cols)
+
+
+def _count_steps(paired: DataFrame, flow: list[int], *group_cols: str) -> DataFrame:
+    """Entry-page views and hops per step of ``flow``, from (from_page, to_page) rows."""
     aggs = [F.count_if(F.col("from_page") == flow[0]).alias("views")]
     for i in range(len(flow) - 1):
         hop = (F.col("from_page") == flow[i]) & (F.col("to_page") == flow[i + 1])
@@ -155,3 +160,23 @@ def session_page_paths(actions: DataFrame) -> DataFrame:
         F.transform("_steps", lambda s: s["page_id"]).alias("pages"),
         F.size("_steps").alias("path_length"),
     )
+
+
+def page_split_ratio_by_area(actions: DataFrame, cities: DataFrame, flow) -> DataFrame:
+    """Conversion along the path per area of the city in which each hop starts.
+
+    Hops are formed over whole sessions; actions equal in time and page are ordered
+    by city.  Actions of unknown cities keep their place but count for no area.
+    Hops are counted per city before the cities are looked up.
+    """
+    flow = [int(p) for p in flow]
+    w = Window.partitionBy("session_id").orderBy(*_order(), F.asc_nulls_first("city_id"))
+    paired = actions.select(
+        "city_id", F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("to_page")
+    )
+    per_city = _count_steps(paired, flow, "city_id").join(cities.select("city_id", "area"), "city_id")
+    counts = ["views", *(f"hop_{i}" for i in range(1, len(flow)))]
+    per_area = per_city.groupBy("area").agg(*(F.sum(c).alias(c) for c in counts))
+    return per_area.select("area", F.inline(_step_rows(flow))).select(
+        "area", _split_name().alias("page_split"), _ratio().alias("ratio")
+    )

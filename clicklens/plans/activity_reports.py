@@ -26,6 +26,11 @@ def keyword_session_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.keyword_session_counts(inputs.actions(spark, base_dir))
 
 
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users active again each number of days after their first active day."""
+    return activity.user_retention(inputs.actions(spark, base_dir).where("action_time IS NOT NULL"))
+
+
 def approx_distinct_sessions_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact views and sketched distinct sessions and users per (date, page)."""
     return activity.approx_distinct_sessions_per_page(inputs.actions(spark, base_dir))
@@ -78,6 +83,14 @@ SELECT keyword, count(*)::BIGINT AS search_count, count(DISTINCT session_id)::BI
   count(DISTINCT user_id)::BIGINT AS user_count
 FROM kw WHERE keyword <> '' GROUP BY keyword"""
 
+USER_RETENTION_SQL = f"""WITH {ACTIONS_CTE},
+days AS (SELECT DISTINCT user_id, CAST(action_time AS DATE) AS day FROM actions WHERE action_time IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),
+sizes AS (SELECT first_day, count(*) AS cohort_size FROM firsts GROUP BY first_day)
+SELECT first_day, (day - first_day)::INTEGER AS day_number, cohort_size::BIGINT AS cohort_size,
+  count(*)::BIGINT AS active_users, count(*) / cohort_size AS retention_rate
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day, cohort_size"""
+
 ACTIONS_DATA_QUALITY_SQL = f"""WITH {ACTIONS_CTE},
 raw AS (
   SELECT v.*,

@@ -82,6 +82,12 @@ def approx_distinct_users_per_ad(spark: SparkSession, base_dir: str) -> DataFram
     return ads.approx_distinct_users_per_ad(ads.parse_ad_clicks(inputs.ad_log(spark, base_dir)))
 
 
+def ad_user_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (day, user): accepted clicks, distinct ads, and whether that day led to a ban."""
+    clicks, bans = _clicks_and_bans(spark, base_dir)
+    return ads.ad_user_daily_profile(clicks, materialize(bans))
+
+
 def ad_blacklist_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The blacklist computed over the whole log at once."""
     return _clicks_and_bans(spark, base_dir)[1]
@@ -157,6 +163,15 @@ upto AS (
 )
 SELECT * FROM upto WHERE click_count > 100"""
 
+AD_USER_DAILY_PROFILE_SQL = f"""WITH {CLICKS_CTES},
+reasons AS (
+  SELECT p.user_id, p.date, p.ad_id, sum(p.clicks) AS n
+  FROM per_batch p JOIN bans b USING (user_id) WHERE p.batch_id <= b.banned_batch GROUP BY ALL
+)
+SELECT date, user_id, count(*)::BIGINT AS click_count, count(DISTINCT ad_id)::BIGINT AS ad_count,
+  (date, user_id) IN (SELECT (date, user_id) FROM reasons WHERE n > 100) AS banned
+FROM accepted GROUP BY date, user_id"""
+
 AD_CLICK_TREND_LAST_HOUR_SQL = f"""WITH {CLICKS_CTES},
 trend AS (
   SELECT date_trunc('minute', event_time) AS minute_start, ad_id, count(*)::BIGINT AS click_count FROM accepted GROUP BY ALL

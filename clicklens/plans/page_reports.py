@@ -44,6 +44,13 @@ def page_split_ratio_by_day(spark: SparkSession, base_dir: str, params: TaskPara
     return pages.page_split_ratio_by_day(_ranged(spark, base_dir, params), params.target_page_flow)
 
 
+def page_split_ratio_by_area(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Page-path conversion rates per area of the action's city."""
+    return pages.page_split_ratio_by_area(
+        _ranged(spark, base_dir, params), inputs.cities(spark, base_dir), params.target_page_flow
+    )
+
+
 def cohort_page_split_ratio(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
     """Page conversion over the cohort's sessions only (session date range)."""
     acts = cohort_actions(inputs.ranged_actions(spark, base_dir, params), session_cohort(spark, base_dir, params), params)
@@ -162,3 +169,23 @@ FROM views v LEFT JOIN exits e USING (page_id)"""
 SESSION_PAGE_PATHS_SQL = f"""WITH {ACTIONS_CTE}, {_RANGED}
 SELECT session_id, list(page_id ORDER BY action_time, page_id) AS pages, count(*)::INTEGER AS path_length
 FROM ranged GROUP BY session_id"""
+
+PAGE_SPLIT_RATIO_BY_AREA_SQL = f"""WITH {ACTIONS_CTE}, {_RANGED}, {_PATH_STEPS},
+paired AS (
+  SELECT city_id, page_id,
+    lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id, city_id NULLS FIRST) AS next_page
+  FROM ranged
+),
+placed AS (SELECT area, page_id, next_page FROM paired JOIN city_info USING (city_id)),
+hops AS (
+  SELECT area, step, from_page, to_page,
+    count(*) FILTER (WHERE page_id = from_page AND next_page = to_page) AS hop_count,
+    count(*) FILTER (WHERE page_id = 1) AS views
+  FROM placed CROSS JOIN steps GROUP BY ALL
+),
+based AS (
+  SELECT *, CASE WHEN step = 1 THEN views ELSE lag(hop_count) OVER (PARTITION BY area ORDER BY step) END AS base
+  FROM hops
+)
+SELECT area, from_page || '_' || to_page AS page_split, CASE WHEN base > 0 THEN hop_count / base END AS ratio
+FROM based"""
