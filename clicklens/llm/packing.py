@@ -7,6 +7,7 @@ import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ CONTEXT = 4096
 TIERS = (4096, 2048, 1024, 512)
 STEP_TOKENS = 65_536
 END_OF_TEXT = 2
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000  # about 200 MB
 
 _WORD = re.compile("[^\\x20\\x09-\\x0D]+")
 _PIECES = (
@@ -54,6 +55,12 @@ class WordTokenizer:
         return [b"".join(map(known.__getitem__, words)) + end for words in split]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs in turn."""
+    return WordTokenizer(path)
+
+
 class TierPacker:
     """Packs document pieces ``(length, document, start)`` into full windows.
 
@@ -125,7 +132,7 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[tuple[int, li
 
 def _packed(tokenizer_path: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), TierPacker()
+        tokenizer, packer = shared_tokenizer(tokenizer_path), TierPacker()
         task = TaskContext.get().partitionId() << 32
         documents: dict[int, tuple[int, bytes]] = {}
         sequences = seen = 0
