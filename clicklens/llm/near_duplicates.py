@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected_components
@@ -23,6 +23,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4  # at similarity 0.8 a pair misses all bands with probability 3e-6
+LEADERS = 6  # comparisons per text and round while keys hold several classes
 
 
 def shingle_counts(
@@ -197,7 +198,7 @@ def _band_triples() -> list[tuple[int, int, int]]:
 
 def _open_members(members: DataFrame, merged: DataFrame | None, turn: int) -> DataFrame:
     """The members (``key``, ``id``, ``class``) of keys that hold several classes after
-    ``merged``, and for each key one of them as ``leader``, another one each turn."""
+    ``merged``, and for each key some of them as ``leaders``, others each turn."""
     if merged is not None:
         members = _relabelled(members, merged)
     leaders = (
@@ -205,25 +206,21 @@ def _open_members(members: DataFrame, merged: DataFrame | None, turn: int) -> Da
         .agg(
             F.min("class").alias("low"),
             F.max("class").alias("high"),
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "class")).alias("leader"),
+            F.array(
+                *(F.min(F.struct(F.xxhash64("id", F.lit(turn * LEADERS + i)), "id", "class")) for i in range(LEADERS))
+            ).alias("leaders"),
         )
         .where("low < high")
-        .select("key", "leader")
+        .select("key", F.array_distinct(F.transform("leaders", lambda x: F.struct(x["id"], x["class"]))).alias("leaders"))
     )
     return materialize(members.join(leaders, "key"))
 
 
-def _closest(candidates: DataFrame) -> DataFrame:
-    """For each text the leader it shares most keys with, as a pair to compare."""
-    if "class" not in candidates.columns:
-        candidates = candidates.select("id", F.col("id").alias("class"), F.struct(F.col("leader").alias("id"), F.col("leader").alias("class")).alias("leader"))
-    return (
-        candidates.groupBy(F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("leader.id").alias("b"), F.col("leader.class").alias("class_b"))
-        .count()
-        .groupBy("a", "class_a")
-        .agg(F.max_by(F.struct("b", "class_b"), F.struct("count", -F.col("b"))).alias("best"))
-        .select("a", "class_a", "best.b", "best.class_b")
-    )
+def _closest(candidates: DataFrame, most: int) -> DataFrame:
+    """For each text (``a``) the ``most`` leaders (``b``) it shares most keys with, as pairs to compare."""
+    shared = candidates.groupBy("a", "class_a", "b", "class_b").count()
+    order = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    return shared.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("count", "place")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -240,8 +237,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     key are compared with one of them, not with each other: first every text with
     the one it shares most keys with, so a group of thousands of near copies costs
     a comparison per copy.  Texts whose keys still hold several classes are compared
-    again under finer keys, with other members, until a round over all of them adds
-    no link.
+    again under finer keys, each with several other members a round, until a round over
+    all of them adds no link.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
@@ -263,7 +260,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts.join(members.select("id").distinct(), "id", "left_semi").write.parquet(folder)
     texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
-    merged = [_joined_classes(_closest(members.where("id <> leader").select("id", "leader")), texts)]
+    first = members.where("id <> leader").selectExpr("id AS a", "id AS class_a", "leader AS b", "leader AS class_b")
+    merged = [_joined_classes(_closest(first, 1), texts)]
     members = members.select("key", "id", F.col("id").alias("class"))
     members = _open_members(members, merged[-1], turn=0).select("id", "class").distinct()
     # texts that agree in three bands are mostly similar enough, so these keys
@@ -273,8 +271,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     while not merged[-1].isEmpty():
         # the classes in ``members`` are up to date with all merges but, after the first round, the last
         members = _open_members(members, merged[-1] if len(merged) > 1 else None, turn=len(merged))
-        others = members.where(F.col("class") != F.col("leader.class"))
-        merged.append(_joined_classes(_closest(others.select("id", "class", "leader")), texts))
+        others = members.select(
+            F.col("id").alias("a"), F.col("class").alias("class_a"), F.inline("leaders").alias("b", "class_b")
+        )
+        merged.append(_joined_classes(_closest(others.where("class_a <> class_b"), LEADERS), texts))
         members = members.select("key", "id", "class")
 
     kept = sketches.groupBy(*content).agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
