@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected_components
@@ -23,7 +23,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4  # at similarity 0.8 a pair misses all bands with probability 3e-6
-LEADERS = 6  # comparisons per text and round while keys hold several classes
+SIGNATURE = BANDS * BAND_ROWS
+MIN_AGREEMENT = 56  # of 96 components; at similarity 0.8 fewer agree with a probability below 1e-6
+NEIGHBOURS = 3  # texts before and after a text, in the order of each key, that it may be compared with
+COMPARISONS = 4  # exact comparisons that a text asks for in each round
 
 
 def shingle_counts(
@@ -123,7 +126,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in split_words(batch.column(1)):
             n = words.n_rows
             text, shingle, count = shingle_counts(words.hashes, words.rows, n)
-            keys = band_keys(bag_minhash(text, shingle, count, n, BANDS * BAND_ROWS))
+            signatures = bag_minhash(text, shingle, count, n, SIGNATURE)
+            keys = band_keys(signatures)
+            # 32 bits a component, distinct by position, so that common elements are agreeing components
+            short = mix(signatures ^ mix(np.arange(SIGNATURE, dtype=np.uint64), 41), 42).astype(np.uint32)
             # the word sequence as two 64-bit sums of position-dependent hashes
             starts = row_starts(words.rows, n)
             place = (np.arange(len(words.hashes)) - starts[words.rows]).astype(np.uint64)
@@ -140,6 +146,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "keys": pa.ListArray.from_arrays(
                         np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()
                     ),
+                    "signature": pa.ListArray.from_arrays(
+                        np.arange(0, n * SIGNATURE + 1, SIGNATURE, dtype=np.int32), short.view(np.int32).ravel()
+                    ),
                 }
             )
 
@@ -185,42 +194,64 @@ def _joined_classes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return connected_components(similar.distinct())
 
 
-def _relabelled(table: DataFrame, classes: DataFrame) -> DataFrame:
-    """``table`` with its ``class`` replaced by the component it now belongs to."""
-    renamed = classes.select(F.col("id").alias("class"), "component")
-    return table.join(renamed, "class", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
+def _finer_keys() -> Column:
+    """Keys of three bands each: they split large groups that share no more than a passage."""
+    steps = ((1, 3), (2, 7), (4, 9), (5, 11), (6, 14), (8, 13))
+    triples = [(i, (i + a) % BANDS, (i + b) % BANDS) for a, b in steps for i in range(BANDS)]
+    return F.expr(f"array({', '.join('xxhash64(keys[%d], keys[%d], keys[%d])' % t for t in triples)})")
 
 
-def _band_triples() -> list[tuple[int, int, int]]:
-    steps = ((1, 3), (2, 7), (4, 9), (5, 11), (6, 14), (8, 13))
-    return [(i, (i + a) % BANDS, (i + b) % BANDS) for a, b in steps for i in range(BANDS)]
-
-
-def _open_members(members: DataFrame, merged: DataFrame | None, turn: int) -> DataFrame:
-    """The members (``key``, ``id``, ``class``) of keys that hold several classes after
-    ``merged``, and for each key some of them as ``leaders``, others each turn."""
-    if merged is not None:
-        members = _relabelled(members, merged)
-    leaders = (
-        members.groupBy("key")
-        .agg(
-            F.min("class").alias("low"),
-            F.max("class").alias("high"),
-            F.array(
-                *(F.min(F.struct(F.xxhash64("id", F.lit(turn * LEADERS + i)), "id", "class")) for i in range(LEADERS))
-            ).alias("leaders"),
-        )
-        .where("low < high")
-        .select("key", F.array_distinct(F.transform("leaders", lambda x: F.struct(x["id"], x["class"]))).alias("leaders"))
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different classes among rows (key, id, class) that stand close together under one key."""
+    carried = np.empty((3, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([carried, np.stack([c.to_numpy() for c in batch.columns[:3]])], axis=1)
+        key, _, group = rows
+        pairs = []
+        for step in range(1, NEIGHBOURS + 1):
+            later = np.arange(max(carried.shape[1], step), rows.shape[1])
+            later = later[(key[later] == key[later - step]) & (group[later] != group[later - step])]
+            pairs.append(np.concatenate([rows[1:, later], rows[1:, later - step]]))
+        a, class_a, b, class_b = np.concatenate(pairs, axis=1)
+        swap = a > b
+        columns = [np.where(swap, x, y) for x, y in ((b, a), (a, b), (class_b, class_a), (class_a, class_b))]
+        yield pa.record_batch(columns, names=["a", "b", "class_a", "class_b"])
+        carried = rows[:, -NEIGHBOURS:]
+
+
+def _candidates(members: DataFrame, keys: Column, turn: int) -> DataFrame:
+    """Pairs of ``members`` (``id``, ``class``) of different classes that are neighbours under one of ``keys``.
+
+    The texts of a key stand in a random order, another one each turn.  Sorting by key
+    and place lets Spark cut a key with very many texts into several tasks.
+    """
+    return materialize(
+        members.select(F.explode(keys).alias("key"), "id", "class")
+        .withColumn("place", F.xxhash64("key", "id", F.lit(turn)))
+        .repartitionByRange("key", "place")
+        .sortWithinPartitions("key", "place")
+        .mapInArrow(_neighbours, "a long, b long, class_a long, class_b long")
+        .distinct()
     )
-    return materialize(members.join(leaders, "key"))
 
 
-def _closest(candidates: DataFrame, most: int) -> DataFrame:
-    """For each text (``a``) the ``most`` leaders (``b``) it shares most keys with, as pairs to compare."""
-    shared = candidates.groupBy("a", "class_a", "b", "class_b").count()
-    order = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    return shared.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("count", "place")
+def _likeliest(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """For each text the pairs whose signatures agree most, if enough components do."""
+    left = members.select(F.col("id").alias("a"), F.col("signature").alias("signature_a"))
+    right = members.select(F.col("id").alias("b"), F.col("signature").alias("signature_b"))
+    agreement = F.size(F.array_intersect("signature_a", "signature_b"))
+    likely = (
+        pairs.join(left, "a").join(right, "b").select(*pairs.columns, agreement.alias("agreement"))
+        .where(F.col("agreement") >= MIN_AGREEMENT)
+    )
+    order = Window.partitionBy("text").orderBy(F.desc("agreement"), F.xxhash64("a", "b"))
+    return (
+        likely.withColumn("text", F.explode(F.array("a", "b")))
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= COMPARISONS)
+        .select(*pairs.columns)
+        .distinct()
+    )
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -233,55 +264,53 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     without words, null ones included, equal each other and nothing else.  An
     empty table gives an empty result.
 
-    Equal texts are reduced to one before any comparison.  Texts with the same band
-    key are compared with one of them, not with each other: first every text with
-    the one it shares most keys with, so a group of thousands of near copies costs
-    a comparison per copy.  Texts whose keys still hold several classes are compared
-    again under finer keys, each with several other members a round, until a round over
-    all of them adds no link.
+    Equal texts are reduced to one before any comparison.  The texts that share a band
+    key are put in a random order, and each is compared with those of its neighbours
+    whose signatures agree most with its own.  So a group of thousands costs a few
+    comparisons per text, not one per pair.  Further rounds take finer keys as well and
+    other orders, and look only at neighbours of different classes, until a round joins
+    no classes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
-        texts.mapInArrow(_sketches, "id long, content_a long, content_b long, keys array<long>")
+        texts.mapInArrow(
+            _sketches, "id long, content_a long, content_b long, keys array<long>, signature array<int>"
+        )
     )
     content = ["content_a", "content_b"]
-    unique = sketches.groupBy(*content).agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
-    keyed = materialize(unique.select("id", F.explode("keys").alias("key")))
-    crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(keyed.join(crowded, "key"))
-    # copies resemble their original more than each other, so the original's keys
-    # are the most crowded ones: the text with the largest sum leads each key
-    central = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    weighed = materialize(members.join(central, "id").select("key", "id", "weight"))
-    leaders = weighed.groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"))
-    members = materialize(weighed.select("key", "id").join(leaders, "key"))
-    # only texts that share a key with another are ever compared
+    kept = materialize(sketches.groupBy(*content).agg(F.min("id").alias("text_id"), F.count("*").alias("copies")))
+    unique = sketches.join(kept.select(F.col("text_id").alias("id")), "id", "left_semi")
+    members = unique.select("id", F.col("id").alias("class"), "keys", "signature")
+
+    pairs = _candidates(members, F.col("keys"), turn=0)
+    # a text without a neighbour now shares no key with any other
+    shared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    members = materialize(members.join(shared, "id", "left_semi"))
     folder = new_run_dir(docs.sparkSession, "near_duplicates")
-    texts.join(members.select("id").distinct(), "id", "left_semi").write.parquet(folder)
+    texts.join(members.select("id"), "id", "left_semi").write.parquet(folder)
     texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
-    first = members.where("id <> leader").selectExpr("id AS a", "id AS class_a", "leader AS b", "leader AS class_b")
-    merged = [_joined_classes(_closest(first, 1), texts)]
-    members = members.select("key", "id", F.col("id").alias("class"))
-    members = _open_members(members, merged[-1], turn=0).select("id", "class").distinct()
-    # texts that agree in three bands are mostly similar enough, so these keys
-    # split a large group of texts that share no more than a passage
-    finer = F.array(*(F.xxhash64(*(F.col("keys")[i] for i in bands)) for bands in _band_triples()))
-    members = materialize(members.join(unique.select("id", "keys"), "id").select(F.explode(finer).alias("key"), "id", "class"))
-    while not merged[-1].isEmpty():
-        # the classes in ``members`` are up to date with all merges but, after the first round, the last
-        members = _open_members(members, merged[-1] if len(merged) > 1 else None, turn=len(merged))
-        others = members.select(
-            F.col("id").alias("a"), F.col("class").alias("class_a"), F.inline("leaders").alias("b", "class_b")
+    keys = F.concat("keys", _finer_keys())
+    compared = []
+    while True:
+        compared.append(materialize(_likeliest(pairs, members)))
+        merged = _joined_classes(compared[-1], texts)
+        if merged.isEmpty():
+            break
+        renamed = merged.select(F.col("id").alias("class"), "component")
+        members = materialize(
+            members.join(renamed, "class", "left").select(
+                "id", F.coalesce("component", "class").alias("class"), "keys", "signature"
+            )
         )
-        merged.append(_joined_classes(_closest(others.where("class_a <> class_b"), LEADERS), texts))
-        members = members.select("key", "id", "class")
-
-    kept = sketches.groupBy(*content).agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-    shared = kept.where("copies > 1").select(*content, "text_id")
-    placed = sketches.join(shared, content, "left").select(
-        F.col("id").alias("doc_id"), F.coalesce("text_id", "id").alias("text_id"), F.coalesce("text_id", "id").alias("class")
+        pairs = _candidates(members, keys, turn=len(compared))
+        for earlier in compared:
+            pairs = pairs.join(earlier.select("a", "b"), ["a", "b"], "left_anti")
+
+    copies = kept.where("copies > 1").select(*content, "text_id")
+    placed = sketches.select("id", *content).join(copies, content, "left")
+    placed = placed.select(F.col("id").alias("doc_id"), F.coalesce("text_id", "id").alias("text_id"))
+    classes = members.where("class <> id").select(F.col("id").alias("text_id"), "class")
+    return placed.join(classes, "text_id", "left").select(
+        "doc_id", F.coalesce("class", "text_id").alias("class_id"), "text_id"
     )
-    for classes in merged[:-1]:
-        placed = _relabelled(placed, classes)
-    return placed.select("doc_id", F.col("class").alias("class_id"), "text_id")
