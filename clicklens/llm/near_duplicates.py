@@ -26,7 +26,7 @@ BAND_ROWS = 4  # at similarity 0.8 a pair misses all bands with probability 3e-6
 SIGNATURE = BANDS * BAND_ROWS
 MIN_AGREEMENT = 56  # of 96 components; at similarity 0.8 fewer agree with a probability below 1e-6
 NEIGHBOURS = 3  # texts before and after a text, in the order of each key, that it may be compared with
-COMPARISONS = 4  # exact comparisons that a text asks for in each round
+COMPARISONS = 4  # exact comparisons that a text asks for in each round, with smaller and with larger ids
 
 
 def shingle_counts(
@@ -244,13 +244,12 @@ def _likeliest(pairs: DataFrame, members: DataFrame) -> DataFrame:
         pairs.join(left, "a").join(right, "b").select(*pairs.columns, agreement.alias("agreement"))
         .where(F.col("agreement") >= MIN_AGREEMENT)
     )
-    order = Window.partitionBy("text").orderBy(F.desc("agreement"), F.xxhash64("a", "b"))
+    best = [F.desc("agreement"), F.xxhash64("a", "b")]
     return (
-        likely.withColumn("text", F.explode(F.array("a", "b")))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= COMPARISONS)
+        likely.withColumn("place_a", F.row_number().over(Window.partitionBy("a").orderBy(*best)))
+        .withColumn("place_b", F.row_number().over(Window.partitionBy("b").orderBy(*best)))
+        .where(F.least("place_a", "place_b") <= COMPARISONS)
         .select(*pairs.columns)
-        .distinct()
     )
 
 
