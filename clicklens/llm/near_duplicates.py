@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected_components
@@ -26,6 +26,8 @@ BAND_ROWS = 4  # at similarity 0.8 a pair misses all bands with probability 3e-6
 SIGNATURE = BANDS * BAND_ROWS
 MIN_AGREEMENT = 56  # of 96 components; at similarity 0.8 fewer agree with a probability below 1e-6
 NEIGHBOURS = 3  # texts before and after a text, in the order of each key, that it may be compared with
+ROUNDS = 2  # of comparisons between neighbours; they join most of a large group before the full search
+SPREAD_TEXTS = 2000  # texts with one shingle that are looked up together
 COMPARISONS = 4  # exact comparisons that a text asks for in each round, with smaller and with larger ids
 
 
@@ -194,13 +196,6 @@ def _joined_classes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return connected_components(similar.distinct())
 
 
-def _finer_keys() -> Column:
-    """Keys of three bands each: they split large groups that share no more than a passage."""
-    steps = ((1, 3), (2, 7), (4, 9), (5, 11), (6, 14), (8, 13))
-    triples = [(i, (i + a) % BANDS, (i + b) % BANDS) for a, b in steps for i in range(BANDS)]
-    return F.expr(f"array({', '.join('xxhash64(keys[%d], keys[%d], keys[%d])' % t for t in triples)})")
-
-
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different classes among rows (key, id, class) that stand close together under one key."""
     carried = np.empty((3, 0), np.int64)
@@ -219,14 +214,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = rows[:, -NEIGHBOURS:]
 
 
-def _candidates(members: DataFrame, keys: Column, turn: int) -> DataFrame:
-    """Pairs of ``members`` (``id``, ``class``) of different classes that are neighbours under one of ``keys``.
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of ``members`` (``id``, ``class``) of different classes that are neighbours under a band key.
 
     The texts of a key stand in a random order, another one each turn.  Sorting by key
     and place lets Spark cut a key with very many texts into several tasks.
     """
     return materialize(
-        members.select(F.explode(keys).alias("key"), "id", "class")
+        members.select(F.explode("keys").alias("key"), "id", "class")
         .withColumn("place", F.xxhash64("key", "id", F.lit(turn)))
         .repartitionByRange("key", "place")
         .sortWithinPartitions("key", "place")
@@ -253,6 +248,87 @@ def _likeliest(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle occurrence of the texts (id, class, text); the k-th ones of a shingle are equal."""
+    for batch in batches:
+        ids, classes = (c.to_numpy() for c in batch.columns[:2])
+        for words in split_words(batch.column(2)):
+            text, shingle, count = shingle_counts(words.hashes, words.rows, words.n_rows)
+            turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            element = mix(np.repeat(shingle, count) ^ mix(turn.astype(np.uint64), 51), 52)
+            owner = np.repeat(text, count)
+            size = np.bincount(owner, minlength=words.n_rows)[owner]
+            owner += words.first_row
+            for at in range(0, len(owner), 100_000):
+                part = slice(at, at + 100_000)
+                columns = [ids[owner[part]], classes[owner[part]], size[part], element[part].view(np.int64)]
+                yield pa.record_batch(columns, names=["id", "class", "size", "element"])
+
+
+def _remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that can still be similar enough.
+
+    Only texts that share a band key with another class take part.  Their shingles are
+    put in one order: first those that no two classes share, then from rare to common.
+    If two texts are similar, the first shingle they share has enough others after it in
+    both, so each text is looked up only by its first shingles.  What a template gives to
+    thousands of texts stands last, and is looked up only where it makes up nearly all of
+    a text.  Shingles that many texts share are spread over several tasks.
+    """
+    keyed = members.select(F.explode("keys").alias("key"), "id", "class")
+    several = keyed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    open_ids = keyed.join(several, "key", "left_semi").select("id").distinct()
+    elements = materialize(
+        members.select("id", "class")
+        .join(open_ids, "id", "left_semi")
+        .join(texts, "id")
+        .select("id", "class", "text")
+        .mapInArrow(_elements, "id long, class long, size long, element long")
+    )
+    common = (
+        elements.groupBy("element")
+        .agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low < high")
+        .select("element", "texts")
+    )
+    rest = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("element"))
+    share = MIN_SIMILARITY / (1 + MIN_SIMILARITY)  # of both sizes together, that two similar texts have in common
+    first = materialize(
+        elements.join(common, "element")
+        .withColumn("left", F.row_number().over(rest))  # this shingle and the shared ones after it
+        .where(F.col("left") >= MIN_SIMILARITY * F.col("size") - 1e-6)
+        .withColumn("parts", F.expr(f"1 + texts div {SPREAD_TEXTS}"))
+    )
+    shorter = first.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).select(
+        "element", F.expr("pmod(xxhash64(id), parts)").alias("part"),
+        *(F.col(c).alias(f"{c}_a") for c in ("id", "class", "size", "left")),
+    )
+    longer = first.select(
+        "element", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"),
+        *(F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "left")),
+    )
+    possible = (
+        (F.col("class_a") != F.col("class_b"))
+        & (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
+        & (F.least("left_a", "left_b") >= share * (F.col("size_a") + F.col("size_b")) - 1e-6)
+    )
+    return (
+        shorter.join(longer, ["element", "part"]).where(possible)
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "class_a", "class_b")
+        .distinct()
+    )
+
+
+def _renamed(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """``members`` with the classes that ``merged`` (``id``, ``component``) joins."""
+    renamed = merged.select(F.col("id").alias("class"), "component")
+    return materialize(
+        members.join(renamed, "class", "left").select(
+            "id", F.coalesce("component", "class").alias("class"), "keys", "signature"
+        )
+    )
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``; others ignored).
 
@@ -266,9 +342,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts are reduced to one before any comparison.  The texts that share a band
     key are put in a random order, and each is compared with those of its neighbours
     whose signatures agree most with its own.  So a group of thousands costs a few
-    comparisons per text, not one per pair.  Further rounds take finer keys as well and
-    other orders, and look only at neighbours of different classes, until a round joins
-    no classes.
+    comparisons per text, not one per pair.  Another round takes
+    another order, and looks only at neighbours of different classes.  The links that are
+    then still missing between classes are found by their rare shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
@@ -281,7 +357,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     unique = sketches.join(kept.select(F.col("text_id").alias("id")), "id", "left_semi")
     members = unique.select("id", F.col("id").alias("class"), "keys", "signature")
 
-    pairs = _candidates(members, F.col("keys"), turn=0)
+    pairs = _candidates(members, turn=0)
     # a text without a neighbour now shares no key with any other
     shared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     members = materialize(members.join(shared, "id", "left_semi"))
@@ -289,22 +365,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts.join(members.select("id"), "id", "left_semi").write.parquet(folder)
     texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
-    keys = F.concat("keys", _finer_keys())
     compared = []
-    while True:
+    for _ in range(ROUNDS):
         compared.append(materialize(_likeliest(pairs, members)))
         merged = _joined_classes(compared[-1], texts)
         if merged.isEmpty():
             break
-        renamed = merged.select(F.col("id").alias("class"), "component")
-        members = materialize(
-            members.join(renamed, "class", "left").select(
-                "id", F.coalesce("component", "class").alias("class"), "keys", "signature"
-            )
-        )
-        pairs = _candidates(members, keys, turn=len(compared))
+        members = _renamed(members, merged)
+        pairs = _candidates(members, turn=len(compared))
         for earlier in compared:
             pairs = pairs.join(earlier.select("a", "b"), ["a", "b"], "left_anti")
+    members = _renamed(members, _joined_classes(_remaining_pairs(members, texts), texts))
 
     copies = kept.where("copies > 1").select(*content, "text_id")
     placed = sketches.select("id", *content).join(copies, content, "left")

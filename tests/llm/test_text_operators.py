@@ -76,6 +76,20 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_duplicate_classes(empty).collect() == []
 
 
+def test_near_duplicates_finds_few_links_in_a_large_template_group(spark):
+    # made-up letters: all are 0.78 alike, and three pairs share more of their own words (0.83)
+    template = " ".join(f"t{i}" for i in range(354))
+    own = {i: [f"o{i}x{k}" for k in range(50)] for i in range(1500)}
+    linked = {700: 20, 1100: 333, 1499: 1498}
+    for b, a in linked.items():
+        own[b][:12] = own[a][:12]
+    rows = [(i, f"{template} {' '.join(words)}") for i, words in own.items()]
+    result = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {r.doc_id: r.class_id for r in result.where("class_id <> doc_id").collect()} == {
+        max(a, b): min(a, b) for b, a in linked.items()
+    }
+
+
 def test_exact_duplicates_match_brute_force(docs, empty):
     normal = {i: re.sub(BLANKS, " ", t or "") for i, t in TEXTS.items()}
     for row in exact_duplicates(docs).collect():
