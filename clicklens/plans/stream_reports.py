@@ -1,9 +1,9 @@
 """Ad stream results over a folder of tables.
 
 The log table of ``base_dir`` is read as a file stream and drained with an
-``availableNow`` trigger; results are kept in a fresh run folder under the
-session's shared folder.  One run per (application, folder) serves all the
-stream tables.
+``availableNow`` trigger; results are kept in a run folder under the session's
+shared folder.  Every call resumes the stream of its (application, folder) from
+its checkpoint, so that it reads just the log files that are new.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from clicklens.sources.tables import table_path
 from clicklens.streaming.ad_stream import AdStreamJob, CityClickTotalsStream, WatermarkedTrendStream
 from clicklens.streaming.sources import file_log_stream
 
-_RUNS: dict[tuple[str, str, str], object] = {}
+_RUNS: dict[tuple[str, str, str], tuple] = {}  # job, run folder and the log files it has read
 
 
 def _log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,19 +28,27 @@ def _log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return file_log_stream(spark, path)
 
 
+def _log_files(spark: SparkSession, base_dir: str) -> set[tuple]:
+    """Path, modification time and length of every file of the log."""
+    files = spark.read.format("binaryFile").load(table_path(base_dir, "ad_click_log"))
+    return {tuple(row) for row in files.select("path", "modificationTime", "length").collect()}
+
+
 def _run(spark: SparkSession, base_dir: str, kind: str):
     key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), kind)
-    if key in _RUNS:
-        return _RUNS[key]
-    run_dir = new_run_dir(spark, kind)
-    job = {"ads": AdStreamJob, "city": CityClickTotalsStream, "watermark": WatermarkedTrendStream}[kind](
-        spark, f"{run_dir}/tables"
-    )
+    files = _log_files(spark, base_dir)
+    job, run_dir, seen = _RUNS.get(key, (None, None, set()))
+    if job is None or not seen <= files:
+        # the file source reads a path only once, so a log whose files were rewritten is read anew
+        run_dir = new_run_dir(spark, kind)
+        job = {"ads": AdStreamJob, "city": CityClickTotalsStream, "watermark": WatermarkedTrendStream}[kind](
+            spark, f"{run_dir}/tables"
+        )
     query = job.start(_log_stream(spark, base_dir), f"{run_dir}/checkpoint", available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream job failed: {query.exception()}")
-    _RUNS[key] = job
+    _RUNS[key] = job, run_dir, files
     return job
 
 

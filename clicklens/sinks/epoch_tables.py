@@ -41,8 +41,11 @@ class EpochTable:
         return StructType(list(self.schema.fields) + [StructField("epoch", LongType())])
 
     def create(self, spark: SparkSession) -> None:
-        """Make sure the table exists (an empty partition below every epoch)."""
-        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/epoch=-1")
+        """Make sure the table exists (an empty partition below every epoch).
+
+        An existing partition stays, since earlier reads may still refer to its file.
+        """
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(f"{self.path}/epoch=-1")
 
     def write(self, df: DataFrame, epoch: int) -> None:
         df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch)}")

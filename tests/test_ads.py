@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clicklens.operators import ads
+from clicklens.plans import stream_reports
 from clicklens.streaming.ad_stream import AdStreamJob, CityClickTotalsStream, WatermarkedTrendStream
 from clicklens.streaming.sources import file_log_stream
 from tests.builders import log_df
@@ -213,6 +214,20 @@ def test_city_totals_stream_counts_every_valid_click(spark, scratch):
     assert _as_set(job.read()) == [(d, "P", "a", 1, 4), (d, "P", "a", 2, 5), (d, "P", "b", 1, 2), (d, "P", "b", 2, 2)]
 
 
+def test_stream_reports_follow_a_growing_log(spark, scratch):
+    log = f"{scratch}/ad_click_log.parquet"
+    first, second, third = golden_batches()
+    log_df(spark, first).coalesce(1).write.parquet(log)
+    report = stream_reports.ad_click_trend_watermarked
+    before = report(spark, scratch)
+    log_df(spark, second).coalesce(1).write.mode("append").parquet(log)
+    assert report(spark, scratch).agg(F.sum("click_count")).first()[0] == 7
+    assert before.agg(F.sum("click_count")).first()[0] == 3  # still readable
+    # files that were replaced count once
+    log_df(spark, first + second + third).coalesce(1).write.mode("overwrite").parquet(log)
+    assert report(spark, scratch).agg(F.sum("click_count")).first()[0] == 13
+
+
 def test_lateness_bands(spark):
     ev = ORIGIN + dt.timedelta(hours=2)
     rows = [
