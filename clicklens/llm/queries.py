@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.bit_search import nearest_neighbours
 from clicklens.llm.exact_duplicates import exact_duplicates
 from clicklens.llm.language_model import language_model_scores
 from clicklens.llm.line_duplicates import remove_repeated_lines
@@ -14,11 +15,13 @@ from clicklens.llm.mixing import mixing_plan
 from clicklens.llm.near_duplicates import near_duplicate_classes
 from clicklens.llm.packing import pack_documents
 from clicklens.llm.personal_data import find_personal_data
+from clicklens.llm.phrases import collocations
 from clicklens.llm.quality import quality_scores
 from clicklens.llm.toxicity import toxicity_scores
 from clicklens.llm.vector_search import top_k_search
 
 QUERY_STRIDE = 50
+NEAREST_STRIDE = 20
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +81,13 @@ def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity score of every document."""
     return toxicity_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leading collocations of every language."""
+    return collocations(_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector."""
+    return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % NEAREST_STRIDE == 0)
