@@ -28,10 +28,10 @@ MIN_COUNT = 30
 TOP_PHRASES = 2000
 SHARDS = 4
 CODE_BITS = 40  # of a phrase's hash, while shards are mined; a shared code only adds a candidate
-RANGE_BYTES = 16_000_000  # text for each range of codes that one task merges
+RANGE_BYTES = 6_000_000  # text for each range of codes that one task merges
 FILTER_BITS = 1 << 30  # largest filter that tasks get; a fuller one lets more phrases be counted, never fewer
-SLICE_BYTES = 4_000_000
-RUN_PHRASES = 6_000_000  # sorted together before they leave a task
+SLICE_BYTES = 1_500_000
+RUN_PHRASES = 3_000_000  # sorted together before they leave a task
 RANK_PARTS = 16  # of a language while its best phrases are chosen
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -69,12 +69,13 @@ class Slice(NamedTuple):
 def _slices(texts: pa.Array) -> Iterator[Slice]:
     """Split ``texts`` into words, some megabytes at a time."""
     none, line_end = (pa.scalar(x, pa.large_string()) for x in ("", "\n"))
-    # the line end closes the last piece of a text
-    data, ends = text_bytes(pc.binary_join_element_wise(texts.fill_null("").cast(pa.large_string()), none, line_end))
+    ends = np.append(0, np.cumsum(pc.binary_length(texts.fill_null("")).to_numpy(), dtype=np.int64))
     at = 0
-    while at < len(ends) - 1:
+    while at < len(texts):
         to = max(int(np.searchsorted(ends, ends[at] + SLICE_BYTES, "right")) - 1, at + 1)
-        part = data[ends[at] : ends[to]]
+        # the line end closes the last piece of a text
+        some = texts.slice(at, to - at).fill_null("").cast(pa.large_string())
+        part, starts = text_bytes(pc.binary_join_element_wise(some, none, line_end))
         word = _WORD[part]
         edge = np.diff(word, prepend=False)
         begins = np.flatnonzero(edge & word)
@@ -87,7 +88,7 @@ def _slices(texts: pa.Array) -> Iterator[Slice]:
             kept[stops] = True
             place = np.cumsum(kept) - 1
             yield Slice(
-                rows=np.searchsorted(ends[at : to + 1] - ends[at], begins, "right") - 1 + at,
+                rows=np.searchsorted(starts, begins, "right") - 1 + at,
                 hashes=hashes,
                 pieces=np.cumsum(_BREAK[part])[begins],
                 spelled=np.where(word, _LOWER[part], np.uint8(32))[kept],
