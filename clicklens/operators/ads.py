@@ -198,6 +198,12 @@ def ad_ban_reasons(clicks: DataFrame, blacklist: DataFrame, threshold: int = CLI
     )
 
 
+def click_counts(accepted: DataFrame) -> DataFrame:
+    """Accepted clicks per minute, place, user and ad: what every result table is added up from."""
+    keys = ["date", "hour", "minute", "province", "city", "user_id", "ad_id"]
+    return accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
+
+
 def ad_user_click_count(accepted: DataFrame) -> DataFrame:
     """Accepted clicks per (day, user, ad)."""
     return accepted.groupBy("date", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
@@ -347,23 +353,26 @@ def running_max_before(per_batch: DataFrame, value: str, block_batches: int = 72
     )
 
 
-def watermarked_minute_counts(
-    clicks: DataFrame, prior_max_event: Column | None = None, delay_minutes: int = 60
-) -> DataFrame:
+def latest_event_times(seen: DataFrame, kept_batches: int = 720) -> DataFrame:
+    """The largest event time of each of the last ``kept_batches`` feed batches of
+    ``seen`` (``batch_id``, ``event_time``); older ones count to the first of these."""
+    first = seen.agg(F.max("batch_id") - kept_batches).scalar()
+    return seen.groupBy(F.greatest("batch_id", first).alias("batch_id")).agg(F.max("event_time").alias("event_time"))
+
+
+def watermarked_minute_counts(clicks: DataFrame, earlier: DataFrame | None = None, delay_minutes: int = 60) -> DataFrame:
     """Per-minute clicks per ad, dropping clicks behind the watermark.
 
     Before batch b the watermark is the largest event time of earlier batches
     minus ``delay_minutes``; a click earlier than it is dropped.
-    ``prior_max_event`` carries the largest event time of micro-batches
-    already processed by a stream.
+    ``earlier`` (``batch_id``, ``event_time``) has the event times that a stream has seen before.
     """
-    per_batch = clicks.groupBy("batch_id").agg(F.max("event_time").alias("event_time"))
-    before = running_max_before(per_batch, "event_time")
-    prev = F.col("max_event_time_before")
-    if prior_max_event is not None:
-        prev = F.greatest(prev, prior_max_event)
-    marks = before.select("batch_id", (prev - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("_watermark"))
-    kept = clicks.join(marks, "batch_id").where(
+    seen = clicks.select("batch_id", "event_time")
+    if earlier is not None:
+        seen = seen.unionByName(earlier)
+    before = running_max_before(seen.groupBy("batch_id").agg(F.max("event_time").alias("event_time")), "event_time")
+    watermark = F.col("max_event_time_before") - F.expr(f"INTERVAL {delay_minutes} MINUTES")
+    kept = clicks.join(before.select("batch_id", watermark.alias("_watermark")), "batch_id").where(
         F.col("_watermark").isNull() | (F.col("event_time") >= F.col("_watermark"))
     )
     return kept.groupBy(F.date_trunc("minute", "event_time").alias("minute_start"), "ad_id").agg(

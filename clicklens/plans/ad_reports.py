@@ -22,11 +22,6 @@ def parse_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.parse_ad_clicks(inputs.ad_log(spark, base_dir))
 
 
-def ad_click_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log records whose line cannot be parsed, unchanged."""
-    return ads.ad_click_rejects(inputs.ad_log(spark, base_dir))
-
-
 def _clicks_and_bans(spark, base_dir, threshold=ads.CLICK_THRESHOLD):
     clicks = ads.parse_ad_clicks(inputs.ad_log(spark, base_dir))
     return clicks, ads.ad_blacklist(clicks, threshold)

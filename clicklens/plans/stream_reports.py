@@ -8,11 +8,10 @@ its checkpoint, so that it reads just the log files that are new.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.plans.workspace import new_run_dir
+from clicklens.plans.workspace import materialize, new_run_dir
+from clicklens.sources.files import is_file
 from clicklens.sources.tables import table_path
 from clicklens.streaming.ad_stream import AdStreamJob, CityClickTotalsStream, WatermarkedTrendStream
 from clicklens.streaming.sources import file_log_stream
@@ -22,23 +21,19 @@ _RUNS: dict[tuple[str, str, str], tuple] = {}  # job, run folder and the log fil
 
 def _log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     path = table_path(base_dir, "ad_click_log")
-    if path.endswith(".parquet") and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        # a stream reads folders
+        folder, _, name = path.rpartition("/")
         return file_log_stream(spark, folder, glob=name)
     return file_log_stream(spark, path)
 
 
-def _log_files(spark: SparkSession, base_dir: str) -> set[tuple]:
-    """Path, modification time and length of every file of the log."""
-    files = spark.read.format("binaryFile").load(table_path(base_dir, "ad_click_log"))
-    return {tuple(row) for row in files.select("path", "modificationTime", "length").collect()}
-
-
 def _run(spark: SparkSession, base_dir: str, kind: str):
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), kind)
-    files = _log_files(spark, base_dir)
-    job, run_dir, seen = _RUNS.get(key, (None, None, set()))
-    if job is None or not seen <= files:
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), kind)
+    files = spark.read.format("binaryFile").load(table_path(base_dir, "ad_click_log"))
+    files = materialize(files.select("path", "modificationTime", "length"))
+    job, run_dir, seen = _RUNS.get(key, (None, None, None))
+    if job is None or not seen.subtract(files).isEmpty():
         # the file source reads a path only once, so a log whose files were rewritten is read anew
         run_dir = new_run_dir(spark, kind)
         job = {"ads": AdStreamJob, "city": CityClickTotalsStream, "watermark": WatermarkedTrendStream}[kind](
@@ -90,3 +85,8 @@ def ad_city_click_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_click_trend_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute clicks per ad from the standalone watermarked stream."""
     return _run(spark, base_dir, "watermark").read()
+
+
+def ad_click_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose line cannot be parsed, set aside by the stream job."""
+    return _run(spark, base_dir, "ads").read("ad_click_rejects")

@@ -1,5 +1 @@
-"""Keyed, idempotent table sinks for micro-batch jobs."""
-
-from clicklens.sinks.epoch_tables import EpochTable
-
-__all__ = ["EpochTable"]
+"""Where reports and stream results are written."""

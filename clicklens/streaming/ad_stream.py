@@ -4,14 +4,14 @@ Every Spark micro-batch (epoch) runs ``process_batch`` through
 ``foreachBatch``:
 
 1. parse the records; malformed lines go to ``ad_click_rejects``;
-2. read the bans and per-(day, user, ad) totals stored by earlier epochs;
+2. read the stored bans, and the click counts of the days that the batch touches;
 3. find new bans: per 5-second feed batch, a user's running count on one
    (day, ad) (stored total plus this epoch's batches so far) above the
    threshold bans the user from the next feed batch on;
-4. keep the accepted clicks (no ban, or a feed batch not after the ban) and
-   add their counts to ``ad_user_click_count``; store new totals of the
-   changed keys of ``ad_stat`` and ``ad_click_trend``; re-rank the touched
-   (day, province) groups of ``ad_province_top3``.
+4. count the accepted clicks (no ban, or a feed batch not after the ban) once, and
+   add these counts to the result tables;
+5. rank the ads of each touched (day, province) anew: counts only rise, so the
+   leaders are among the old ones and those just clicked.
 
 The feed batch of a record comes from its arrival time, so the tables are
 the same however records are grouped into Spark micro-batches, and every
@@ -22,6 +22,7 @@ from the checkpoint do not count anything twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from clicklens.operators import ads
-from clicklens.sinks.epoch_tables import EpochTable
+from clicklens.sinks.stream_tables import StreamTable
+from clicklens.sources.files import matching
+
+BAN_BUCKETS = 4
 
 USER_COUNT_SCHEMA = StructType(
     [
@@ -39,7 +43,9 @@ USER_COUNT_SCHEMA = StructType(
         StructField("click_count", LongType()),
     ]
 )
-BLACKLIST_SCHEMA = StructType([StructField("user_id", LongType()), StructField("banned_batch", LongType())])
+BLACKLIST_SCHEMA = StructType(
+    [StructField("user_id", LongType()), StructField("banned_batch", LongType()), StructField("bucket", IntegerType())]
+)
 AD_STAT_SCHEMA = StructType(
     [
         StructField("date", DateType()),
@@ -80,6 +86,18 @@ OUTPUT_TABLES = (
 )
 
 
+def _start(
+    records: DataFrame, process, checkpoint_dir: str, available_now: bool, processing_time: str = "5 seconds", mode: str = "append"
+) -> StreamingQuery:
+    writer = records.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def _days(clicks: DataFrame) -> list[dt.date]:
+    return [row[0] for row in clicks.select("date").distinct().collect()]
+
+
 class AdStreamJob:
     """Keeps the ad result tables under ``out_dir`` current from a click stream."""
 
@@ -90,73 +108,37 @@ class AdStreamJob:
         threshold: int = ads.CLICK_THRESHOLD,
         top_k: int = 3,
         origin: dt.datetime = ads.DEFAULT_BATCH_ORIGIN,
-        snapshot_every: int = 100,
+        period: int = 20,
     ):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
         self.threshold = threshold
         self.top_k = top_k
         self.origin = origin
-        self.snapshot_every = snapshot_every
-        # latest snapshot written by this process; after a restart reads start
-        # from the epoch partitions until the next snapshot is written
-        self.snapshot_epoch: int | None = None
-        base = self.out_dir
+
+        def table(name: str, schema: StructType, keys: tuple[str, ...], total: str | None = "click_count", by: str = "date"):
+            return StreamTable(f"{self.out_dir}/{name}", schema, keys, total, by, period)
+
         self.tables = {
-            "ad_user_click_count": EpochTable(
-                f"{base}/ad_user_click_count", USER_COUNT_SCHEMA, ("date", "user_id", "ad_id"), "add", "click_count"
-            ),
-            "ad_blacklist": EpochTable(f"{base}/ad_blacklist", BLACKLIST_SCHEMA),
-            "ad_stat": EpochTable(
-                f"{base}/ad_stat", AD_STAT_SCHEMA, ("date", "province", "city", "ad_id"), "overwrite", "click_count"
-            ),
-            "ad_province_top3": EpochTable(
-                f"{base}/ad_province_top3", PROVINCE_TOP_SCHEMA, ("date", "province"), "replace_group"
-            ),
-            "ad_click_trend": EpochTable(
-                f"{base}/ad_click_trend", TREND_SCHEMA, ("date", "hour", "minute", "ad_id"), "overwrite", "click_count"
-            ),
-            "ad_click_rejects": EpochTable(f"{base}/ad_click_rejects", REJECT_SCHEMA),
+            "ad_user_click_count": table("ad_user_click_count", USER_COUNT_SCHEMA, ("date", "user_id", "ad_id")),
+            "ad_blacklist": table("ad_blacklist", BLACKLIST_SCHEMA, ("user_id",), None, "bucket"),
+            "ad_stat": table("ad_stat", AD_STAT_SCHEMA, ("date", "province", "city", "ad_id")),
+            "ad_province_top3": table("ad_province_top3", PROVINCE_TOP_SCHEMA, ("date", "province"), None),
+            "ad_click_trend": table("ad_click_trend", TREND_SCHEMA, ("date", "hour", "minute", "ad_id")),
+            # the totals that the leaders are ranked by
+            "province_totals": table("province_totals", PROVINCE_TOP_SCHEMA, ("date", "province", "ad_id")),
         }
 
     @property
-    def _snapshot_marks(self) -> str:
-        return f"{self.out_dir}/_snapshots"
-
-    def create_tables(self) -> None:
-        """Create missing tables and resume from the latest complete snapshot.
-
-        A snapshot counts once its marker exists; the marker is written after
-        all six tables, so a snapshot interrupted half-way is ignored.
-        """
-        for table in self.tables.values():
-            table.create(self.spark)
-        empty = self.spark.createDataFrame([], "snapshot_epoch bigint")
-        empty.write.mode("overwrite").parquet(f"{self._snapshot_marks}/upto=-1")
-        marks = self.spark.read.schema("snapshot_epoch bigint").parquet(self._snapshot_marks)
-        latest = marks.agg(F.max("snapshot_epoch")).collect()[0][0]
-        self.snapshot_epoch = None if latest is None else int(latest)
+    def _rejects(self) -> str:
+        return f"{self.out_dir}/ad_click_rejects"
 
     def read(self, name: str) -> DataFrame:
         """The current content of one output table."""
-        return self._current(self.spark, name, None)
-
-    def _current(self, spark: SparkSession, name: str, before_epoch: int | None) -> DataFrame:
-        table = self.tables[name].read(spark, before_epoch, self.snapshot_epoch)
-        if name == "ad_blacklist":
-            return table.groupBy("user_id").agg(F.min("banned_batch").alias("banned_batch"))
-        return table
-
-    def _maybe_snapshot(self, spark: SparkSession, epoch_id: int) -> None:
-        if self.snapshot_every and (epoch_id + 1) % self.snapshot_every == 0:
-            previous = self.snapshot_epoch
-            if previous is not None and previous >= epoch_id:
-                previous = None  # never read the snapshot being rewritten
-            for table in self.tables.values():
-                table.snapshot(spark, epoch_id, previous)
-            mark = spark.createDataFrame([(int(epoch_id),)], "snapshot_epoch bigint").coalesce(1)
-            mark.write.mode("overwrite").parquet(f"{self._snapshot_marks}/upto={int(epoch_id)}")
-            self.snapshot_epoch = epoch_id
+        if name != "ad_click_rejects":
+            return self.tables[name].read(self.spark).drop("bucket")
+        written = matching(self.spark, f"{self._rejects}/epoch=*")
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(*written) if written else self.spark.createDataFrame([], REJECT_SCHEMA)
 
     def row_counts(self) -> DataFrame:
         """One row per output table with its current row count (lazy)."""
@@ -176,64 +158,56 @@ class AdStreamJob:
         spark = batch.sparkSession
         t = self.tables
         batch = batch.persist()
-        t["ad_click_rejects"].write(ads.ad_click_rejects(batch), epoch_id)
-
         clicks = ads.parse_ad_clicks(batch, self.origin).persist()
-        prior_bans = self._current(spark, "ad_blacklist", epoch_id)
-        per_batch = ads.batch_click_counts(clicks).join(prior_bans, "user_id", "left_anti")
-        batch_keys = per_batch.select("user_id", "date", "ad_id").distinct()
-        prior_totals = self._current(spark, "ad_user_click_count", epoch_id).join(
-            batch_keys, ["user_id", "date", "ad_id"], "left_semi"
-        )
-        over = ads.ban_candidates(per_batch, prior_totals, self.threshold)
-        new_bans = over.groupBy("user_id").agg(F.min("batch_id").alias("banned_batch")).persist()
-        t["ad_blacklist"].write(new_bans, epoch_id)
-
-        bans = prior_bans.unionByName(new_bans)
-        accepted = ads.accepted_clicks(clicks, bans).persist()
+        days, buckets = _days(clicks), list(range(BAN_BUCKETS))
 
-        t["ad_user_click_count"].write(ads.ad_user_click_count(accepted), epoch_id)
-
-        stat_delta = ads.ad_stat(accepted)
-        stat_new = self._add_to_current("ad_stat", stat_delta, epoch_id).persist()
-        t["ad_stat"].write(stat_new, epoch_id)
+        known_bans = t["ad_blacklist"].before(spark, epoch_id, buckets).drop("bucket")
+        per_batch = ads.batch_click_counts(clicks).join(known_bans, "user_id", "left_anti")
+        over = ads.ban_candidates(per_batch, t["ad_user_click_count"].before(spark, epoch_id, days), self.threshold)
+        new_bans = over.groupBy("user_id").agg(F.min("batch_id").alias("banned_batch")).persist()
 
-        trend_delta = ads.ad_click_trend(accepted)
-        t["ad_click_trend"].write(self._add_to_current("ad_click_trend", trend_delta, epoch_id), epoch_id)
+        accepted = ads.accepted_clicks(clicks, known_bans.unionByName(new_bans))
+        counts = ads.click_counts(accepted).persist()
+        counts.count()  # the writes below run at the same time, and share it
 
-        touched = stat_new.select("date", "province").distinct()
-        stat_prior = self._current(spark, "ad_stat", epoch_id).join(touched, ["date", "province"], "left_semi")
-        keys = ["date", "province", "city", "ad_id"]
-        stat_groups = stat_prior.join(stat_new.select(*keys), keys, "left_anti").unionByName(stat_new)
-        top = ads.province_top_ads(ads.province_ad_clicks(stat_groups), self.top_k)
-        t["ad_province_top3"].write(top, epoch_id)
+        def added(*keys: str) -> DataFrame:
+            return counts.groupBy(*keys).agg(F.sum("click_count").alias("click_count"))
 
-        for df in (stat_new, accepted, new_bans, clicks, batch):
+        leaders = self._leaders(added("date", "province", "ad_id"), epoch_id, days)
+        writes = [
+            lambda: ads.ad_click_rejects(batch).write.mode("overwrite").parquet(f"{self._rejects}/epoch={epoch_id}"),
+            lambda: t["ad_blacklist"].write(
+                new_bans.withColumn("bucket", F.pmod("user_id", F.lit(BAN_BUCKETS)).cast("int")), epoch_id, buckets
+            ),
+            *(
+                lambda name=name: t[name].write(added(*t[name].keys), epoch_id, days)
+                for name in ("ad_user_click_count", "ad_stat", "ad_click_trend", "province_totals")
+            ),
+            lambda: t["ad_province_top3"].write(leaders, epoch_id, days),
+        ]
+        with ThreadPoolExecutor(len(writes)) as pool:
+            for done in [pool.submit(write) for write in writes]:
+                done.result()
+        for df in (counts, new_bans, clicks, batch):
             df.unpersist()
-        self._maybe_snapshot(spark, epoch_id)
 
-    def _add_to_current(self, name: str, delta: DataFrame, epoch_id: int) -> DataFrame:
-        """New totals of the keys in ``delta``: stored value (if any) plus the delta."""
-        keys = list(self.tables[name].keys)
-        prior = self._current(delta.sparkSession, name, epoch_id).join(delta.select(*keys), keys, "left_semi")
-        joined = delta.join(prior.withColumnRenamed("click_count", "_prior"), keys, "left")
-        return joined.select(*keys, (F.col("click_count") + F.coalesce("_prior", F.lit(0))).alias("click_count"))
+    def _leaders(self, clicked: DataFrame, epoch_id: int, days: list[dt.date]) -> DataFrame:
+        """The leading ads of the provinces with new clicks: ``clicked`` has these per day, province and ad."""
+        spark, keys = clicked.sparkSession, ["date", "province", "ad_id"]
+        earlier = self.tables["province_totals"].before(spark, epoch_id, days).join(clicked, keys, "left_semi")
+        risen = ads.province_ad_clicks(earlier.unionByName(clicked))
+        others = (
+            self.tables["ad_province_top3"].before(spark, epoch_id, days)
+            .join(clicked, ["date", "province"], "left_semi")
+            .join(clicked, keys, "left_anti")
+        )
+        return ads.province_top_ads(risen.unionByName(others), self.top_k)
 
     def start(
-        self,
-        records: DataFrame,
-        checkpoint_dir: str,
-        processing_time: str | None = "5 seconds",
-        available_now: bool = False,
+        self, records: DataFrame, checkpoint_dir: str, processing_time: str = "5 seconds", available_now: bool = False
     ) -> StreamingQuery:
         """Start the stream; with ``available_now`` it stops when the input is drained."""
-        self.create_tables()
-        writer = records.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint_dir)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
+        return _start(records, self.process_batch, checkpoint_dir, available_now, processing_time)
 
 
 class CityClickTotalsStream:
@@ -247,51 +221,42 @@ class CityClickTotalsStream:
     def __init__(self, spark: SparkSession, out_dir: str, origin: dt.datetime = ads.DEFAULT_BATCH_ORIGIN):
         self.spark = spark
         self.origin = origin
-        self.table = EpochTable(
-            f"{out_dir.rstrip('/')}/ad_city_click_totals",
-            AD_STAT_SCHEMA,
-            ("date", "province", "city", "ad_id"),
-            "overwrite",
-            "click_count",
-        )
+        keys = ("date", "province", "city", "ad_id")
+        self.table = StreamTable(f"{out_dir.rstrip('/')}/ad_city_click_totals", AD_STAT_SCHEMA, keys)
 
     def _write(self, changed: DataFrame, epoch_id: int) -> None:
-        self.table.write(changed, epoch_id)
+        changed = changed.persist()
+        self.table.write(changed, epoch_id, _days(changed))
+        changed.unpersist()
 
     def start(self, records: DataFrame, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
-        self.table.create(self.spark)
         counts = (
             ads.parse_ad_clicks(records, self.origin)
             .groupBy("date", "province", "city", "ad_id")
             .agg(F.count(F.lit(1)).alias("click_count"))
         )
-        writer = (
-            counts.writeStream.outputMode("update")
-            .foreachBatch(self._write)
-            .option("checkpointLocation", checkpoint_dir)
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-        return writer.start()
+        return _start(counts, self._write, checkpoint_dir, available_now, mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read(self.spark)
 
 
-WATERMARK_SCHEMA = StructType([StructField("max_event_time", TimestampType())])
 MINUTE_SCHEMA = StructType(
     [StructField("minute_start", TimestampType()), StructField("ad_id", LongType()), StructField("click_count", LongType())]
 )
+SEEN_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("event_time", TimestampType())])
 
 
 class WatermarkedTrendStream:
     """Standalone per-minute clicks per ad, dropping clicks behind the watermark.
 
-    Before feed batch b the watermark is the largest event time of earlier
-    batches minus ``delay_minutes``.  Each epoch reads the largest event time
-    stored by earlier epochs, applies the rule per feed batch inside the epoch
-    and adds its minute counts.  Minutes behind the watermark can no longer
-    change; nothing about them is held between epochs beyond the one stored
-    maximum event time per epoch.
+    Before feed batch b the watermark is the largest event time of earlier feed
+    batches minus ``delay_minutes``.  Minutes that end behind the watermark of the latest
+    feed batch can no longer change: each epoch writes them once, as final rows.  The open
+    minutes, and the largest event time of each recent feed batch, are handed from epoch
+    to epoch, so an epoch reads what the one before it wrote and nothing else.
+
+    Feed batches arrive in order.  One of them may span several epochs.
     """
 
     def __init__(
@@ -301,30 +266,42 @@ class WatermarkedTrendStream:
         delay_minutes: int = 60,
         origin: dt.datetime = ads.DEFAULT_BATCH_ORIGIN,
     ):
-        base = out_dir.rstrip("/")
         self.spark = spark
+        self.base = f"{out_dir.rstrip('/')}/ad_click_trend_watermarked"
+        self.delay = f"INTERVAL {int(delay_minutes)} MINUTES"
         self.delay_minutes = delay_minutes
         self.origin = origin
-        self.counts = EpochTable(
-            f"{base}/ad_click_trend_watermarked", MINUTE_SCHEMA, ("minute_start", "ad_id"), "add", "click_count"
-        )
-        self.marks = EpochTable(f"{base}/_max_event_time", WATERMARK_SCHEMA)
+
+    def _handed_over(self, spark: SparkSession, name: str, schema: StructType, epoch: int) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{self.base}/{name}/epoch={epoch}") if epoch >= 0 else spark.createDataFrame([], schema)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Apply one micro-batch of raw log records; safe to run again for the same epoch."""
         spark = batch.sparkSession
         clicks = ads.parse_ad_clicks(batch, self.origin).persist()
-        prior_max = self.marks.read(spark, epoch_id).select(F.max("max_event_time")).scalar()
-        counts = ads.watermarked_minute_counts(clicks, prior_max, self.delay_minutes)
-        self.counts.write(counts, epoch_id)
-        self.marks.write(clicks.agg(F.max("event_time").alias("max_event_time")), epoch_id)
-        clicks.unpersist()
+        earlier = self._handed_over(spark, "seen", SEEN_SCHEMA, epoch_id - 1)
+        counts = ads.watermarked_minute_counts(clicks, earlier, self.delay_minutes)
+        minutes = (
+            self._handed_over(spark, "open", MINUTE_SCHEMA, epoch_id - 1).unionByName(counts)
+            .groupBy("minute_start", "ad_id").agg(F.sum("click_count").alias("click_count")).persist()
+        )
+        seen = ads.latest_event_times(clicks.select("batch_id", "event_time").unionByName(earlier)).persist()
+        latest = seen.agg(F.max("batch_id")).scalar()
+        watermark = seen.where(F.col("batch_id") < latest).agg(F.max("event_time") - F.expr(self.delay)).first()[0]
+        closed = F.lit(False) if watermark is None else F.col("minute_start") + F.expr("INTERVAL 1 MINUTE") <= F.lit(watermark)
+        # the open minutes come last: with them, the epoch is complete
+        for name, rows in (("final", minutes.where(closed)), ("seen", seen), ("open", minutes.where(~closed))):
+            rows.write.mode("overwrite").parquet(f"{self.base}/{name}/epoch={epoch_id}")
+        for df in (minutes, seen, clicks):
+            df.unpersist()
 
     def start(self, records: DataFrame, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
-        self.counts.create(self.spark)
-        self.marks.create(self.spark)
-        writer = records.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint_dir)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-        return writer.start()
+        return _start(records, self.process_batch, checkpoint_dir, available_now)
 
     def read(self) -> DataFrame:
-        return self.counts.read(self.spark)
+        """The final minutes and those still open, as of the latest complete epoch."""
+        done = [int(path.split("epoch=")[1].split("/")[0]) for path in matching(self.spark, f"{self.base}/open/epoch=*/_SUCCESS")]
+        if not done:
+            return self.spark.createDataFrame([], MINUTE_SCHEMA)
+        final = [path for path in matching(self.spark, f"{self.base}/final/epoch=*") if int(path.rpartition("=")[2]) <= max(done)]
+        return self.spark.read.schema(MINUTE_SCHEMA).parquet(*final, f"{self.base}/open/epoch={max(done)}")

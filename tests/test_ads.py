@@ -1,10 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from clicklens.operators import ads
 from clicklens.plans import stream_reports
 from clicklens.streaming.ad_stream import AdStreamJob, CityClickTotalsStream, WatermarkedTrendStream
+from clicklens.sinks.stream_tables import StreamTable
 from clicklens.streaming.sources import file_log_stream
 from tests.builders import log_df
 
@@ -101,7 +104,6 @@ def test_golden_feed_as_stream_with_restart(spark, scratch):
 
 def test_rerunning_an_epoch_changes_nothing(spark, scratch):
     job = AdStreamJob(spark, f"{scratch}/tables", threshold=2)
-    job.create_tables()
     batches = golden_batches()
     for epoch, rows in enumerate(batches):
         job.process_batch(log_df(spark, rows), epoch)
@@ -113,32 +115,37 @@ def test_rerunning_an_epoch_changes_nothing(spark, scratch):
     _assert_golden_tables(*_job_tables(job))
 
 
-def test_snapshots_keep_results_and_reruns_exact(spark, scratch):
-    job = AdStreamJob(spark, f"{scratch}/snap", threshold=2, snapshot_every=1)
-    job.create_tables()
+def test_periods_keep_results_and_reruns_exact(spark, scratch):
     batches = golden_batches()
-    for epoch, rows in enumerate(batches):
-        job.process_batch(log_df(spark, rows), epoch)
-    assert job.snapshot_epoch == 2
-    _assert_golden_tables(*_job_tables(job))
-    job.process_batch(log_df(spark, batches[2]), 2)
-    _assert_golden_tables(*_job_tables(job))
-    every_two = AdStreamJob(spark, f"{scratch}/snap2", threshold=2, snapshot_every=2)
-    every_two.create_tables()
-    for epoch, rows in enumerate(batches):
-        every_two.process_batch(log_df(spark, rows), epoch)
-    assert every_two.snapshot_epoch == 1
-    _assert_golden_tables(*_job_tables(every_two))
-    resumed = AdStreamJob(spark, f"{scratch}/snap2", threshold=2, snapshot_every=2)
-    resumed.create_tables()
-    assert resumed.snapshot_epoch == 1
-    _assert_golden_tables(*_job_tables(resumed))
+    for period in (1, 2):
+        job = AdStreamJob(spark, f"{scratch}/{period}", threshold=2, period=period)
+        for epoch, rows in enumerate(batches):
+            job.process_batch(log_df(spark, rows), epoch)
+        _assert_golden_tables(*_job_tables(job))
+        # a new process runs the last epoch again
+        resumed = AdStreamJob(spark, f"{scratch}/{period}", threshold=2, period=period)
+        resumed.process_batch(log_df(spark, batches[2]), 2)
+        _assert_golden_tables(*_job_tables(resumed))
+
+
+def test_an_epoch_reads_a_bounded_part_of_the_history(spark, scratch):
+    schema = StructType([StructField("date", DateType()), StructField("ad_id", LongType()), StructField("n", LongType())])
+    table = StreamTable(f"{scratch}/totals", schema, ("date", "ad_id"), "n", period=4)
+    days = [dt.date(2026, 5, 1 + i) for i in range(6)]
+    for epoch in range(24):
+        day = days[epoch // 4]
+        rows = spark.createDataFrame([(day, 1, 1), (day, epoch, 1)], schema)
+        earlier = table.before(spark, epoch, [day])
+        assert len(earlier.inputFiles()) <= 5 and all(f"date={day}" in name for name in earlier.inputFiles())
+        table.write(rows, epoch, [day])
+    table.write(spark.createDataFrame([(days[0], 1, 5)], schema), 24, [days[0]])
+    totals = {(r.date, r.ad_id): r.n for r in table.read(spark).collect()}
+    assert totals[days[0], 1] == 4 + 1 + 5 and totals[days[5], 1] == 4 and len(totals) == 6 * 5 - 1
 
 
 def test_per_batch_epochs_equal_one_epoch(spark, scratch):
     batches = golden_batches()
     one = AdStreamJob(spark, f"{scratch}/one", threshold=2)
-    one.create_tables()
     one.process_batch(log_df(spark, [r for b in batches for r in b]), 0)
     _assert_golden_tables(*_job_tables(one))
 
@@ -204,6 +211,42 @@ def test_watermark_drops_only_clicks_behind_it(spark, scratch):
     assert _as_set(job.read()) == got
 
 
+def test_feed_batch_split_over_two_epochs_counts_as_one(spark, scratch):
+    base = ORIGIN + dt.timedelta(hours=5)
+    first, second = (ORIGIN + dt.timedelta(seconds=s) for s in (1, 6))
+    rows = [
+        (1, first, f"{_ms(base)} P c 1 1"),
+        # the second feed batch: 100 minutes later, and, in its later part, 90 minutes behind that
+        (2, second, f"{_ms(base + dt.timedelta(minutes=100))} P c 1 1"),
+        (3, second, f"{_ms(base + dt.timedelta(minutes=10))} P c 1 1"),
+        (4, second + dt.timedelta(seconds=5), f"{_ms(base + dt.timedelta(minutes=41))} P c 1 1"),
+        (5, second + dt.timedelta(seconds=5), f"{_ms(base + dt.timedelta(minutes=39))} P c 1 1"),
+    ]
+    tables = []
+    for name, epochs in (("one", [rows]), ("split", [rows[:2], rows[2:3], rows[3:4], rows[4:]])):
+        job = WatermarkedTrendStream(spark, f"{scratch}/{name}")
+        for epoch, part in enumerate(epochs):
+            job.process_batch(log_df(spark, part), epoch)
+            job.process_batch(log_df(spark, part), epoch)  # again after a failure
+        tables.append(_as_set(job.read()))
+    assert tables[0] == tables[1] and len(tables[0]) == 4
+    # minutes behind the watermark are final, and not handed on
+    last = spark.read.parquet(f"{scratch}/split/ad_click_trend_watermarked/open/epoch=3")
+    naive = base.replace(tzinfo=None)
+    assert _as_set(last) == [(naive + dt.timedelta(minutes=m), 1, 1) for m in (41, 100)]
+
+
+STREAM_REPORTS = [
+    "ad_stream_job", "ad_user_click_count", "ad_blacklist", "ad_stat", "ad_province_top3", "ad_click_trend",
+    "ad_city_click_totals", "ad_click_trend_watermarked", "ad_click_rejects",
+]
+
+
+@pytest.mark.parametrize("report", STREAM_REPORTS)
+def test_stream_reports_read_a_log_of_one_file_by_uri(spark, small_dir, report):
+    assert getattr(stream_reports, report)(spark, f"file://{small_dir}").count() > 0
+
+
 def test_city_totals_stream_counts_every_valid_click(spark, scratch):
     src = f"{scratch}/feed"
     batches = golden_batches()
