@@ -24,11 +24,8 @@ MIN_SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4  # at similarity 0.8 a pair misses all bands with probability 3e-6
 SIGNATURE = BANDS * BAND_ROWS
-MIN_AGREEMENT = 56  # of 96 components; at similarity 0.8 fewer agree with a probability below 1e-6
-NEIGHBOURS = 3  # texts before and after a text, in the order of each key, that it may be compared with
-ROUNDS = 2  # of comparisons between neighbours; they join most of a large group before the full search
+KEY_TURNS = (3, 7, 14)  # keys that are read in each round: a large group is nearly one class before most of them
 SPREAD_TEXTS = 2000  # texts with one shingle that are looked up together
-COMPARISONS = 4  # exact comparisons that a text asks for in each round, with smaller and with larger ids
 
 
 def shingle_counts(
@@ -130,8 +127,6 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, shingle, count = shingle_counts(words.hashes, words.rows, n)
             signatures = bag_minhash(text, shingle, count, n, SIGNATURE)
             keys = band_keys(signatures)
-            # 32 bits a component, distinct by position, so that common elements are agreeing components
-            short = mix(signatures ^ mix(np.arange(SIGNATURE, dtype=np.uint64), 41), 42).astype(np.uint32)
             # the word sequence as two 64-bit sums of position-dependent hashes
             starts = row_starts(words.rows, n)
             place = (np.arange(len(words.hashes)) - starts[words.rows]).astype(np.uint64)
@@ -148,9 +143,6 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "keys": pa.ListArray.from_arrays(
                         np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()
                     ),
-                    "signature": pa.ListArray.from_arrays(
-                        np.arange(0, n * SIGNATURE + 1, SIGNATURE, dtype=np.int32), short.view(np.int32).ravel()
-                    ),
                 }
             )
 
@@ -196,55 +188,39 @@ def _joined_classes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return connected_components(similar.distinct())
 
 
+def _sharing(members: DataFrame) -> DataFrame:
+    """The texts (``id``) with a band key that a text of another class has as well."""
+    keyed = members.select(F.explode("keys").alias("key"), "id", "class")
+    several = keyed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return keyed.join(several, "key", "left_semi").select("id").distinct()
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different classes among rows (key, id, class) that stand close together under one key."""
-    carried = np.empty((3, 0), np.int64)
+    """Pairs of different classes among rows (key, id, class) that stand side by side under one key."""
+    last = np.empty((3, 0), np.int64)
     for batch in batches:
-        rows = np.concatenate([carried, np.stack([c.to_numpy() for c in batch.columns[:3]])], axis=1)
+        rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns[:3]])], axis=1)
         key, _, group = rows
-        pairs = []
-        for step in range(1, NEIGHBOURS + 1):
-            later = np.arange(max(carried.shape[1], step), rows.shape[1])
-            later = later[(key[later] == key[later - step]) & (group[later] != group[later - step])]
-            pairs.append(np.concatenate([rows[1:, later], rows[1:, later - step]]))
-        a, class_a, b, class_b = np.concatenate(pairs, axis=1)
-        swap = a > b
-        columns = [np.where(swap, x, y) for x, y in ((b, a), (a, b), (class_b, class_a), (class_a, class_b))]
-        yield pa.record_batch(columns, names=["a", "b", "class_a", "class_b"])
-        carried = rows[:, -NEIGHBOURS:]
-
-
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of ``members`` (``id``, ``class``) of different classes that are neighbours under a band key.
-
-    The texts of a key stand in a random order, another one each turn.  Sorting by key
-    and place lets Spark cut a key with very many texts into several tasks.
-    """
-    return materialize(
-        members.select(F.explode("keys").alias("key"), "id", "class")
-        .withColumn("place", F.xxhash64("key", "id", F.lit(turn)))
-        .repartitionByRange("key", "place")
-        .sortWithinPartitions("key", "place")
-        .mapInArrow(_neighbours, "a long, b long, class_a long, class_b long")
-        .distinct()
-    )
+        later = np.flatnonzero((key[1:] == key[:-1]) & (group[1:] != group[:-1])) + 1
+        yield pa.record_batch([*rows[1:, later], *rows[1:, later - 1]], names=["a", "class_a", "b", "class_b"])
+        last = rows[:, -1:]
 
 
-def _likeliest(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """For each text the pairs whose signatures agree most, if enough components do."""
-    left = members.select(F.col("id").alias("a"), F.col("signature").alias("signature_a"))
-    right = members.select(F.col("id").alias("b"), F.col("signature").alias("signature_b"))
-    agreement = F.size(F.array_intersect("signature_a", "signature_b"))
-    likely = (
-        pairs.join(left, "a").join(right, "b").select(*pairs.columns, agreement.alias("agreement"))
-        .where(F.col("agreement") >= MIN_AGREEMENT)
-    )
-    best = [F.desc("agreement"), F.xxhash64("a", "b")]
+def _candidates(members: DataFrame, first: int, count: int) -> DataFrame:
+    """Pairs of ``members`` (``id``, ``class``) of different classes that are neighbours under some band keys.
+
+    The texts of a key stand in a random order.  Sorting by key and place lets Spark cut
+    a key with very many texts into several tasks.
+    """
     return (
-        likely.withColumn("place_a", F.row_number().over(Window.partitionBy("a").orderBy(*best)))
-        .withColumn("place_b", F.row_number().over(Window.partitionBy("b").orderBy(*best)))
-        .where(F.least("place_a", "place_b") <= COMPARISONS)
-        .select(*pairs.columns)
+        members.select(F.explode(F.slice("keys", first + 1, count)).alias("key"), "id", "class")
+        .withColumn("place", F.xxhash64("key", "id"))
+        .repartitionByRange("key", "place")
+        .sortWithinPartitions("key", "place")
+        .mapInArrow(_neighbours, "a long, class_a long, b long, class_b long")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.min(F.struct("class_a", "class_b")).alias("classes"))
+        .select("a", "b", "classes.*")
     )
 
 
@@ -275,12 +251,9 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     thousands of texts stands last, and is looked up only where it makes up nearly all of
     a text.  Shingles that many texts share are spread over several tasks.
     """
-    keyed = members.select(F.explode("keys").alias("key"), "id", "class")
-    several = keyed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_ids = keyed.join(several, "key", "left_semi").select("id").distinct()
     elements = materialize(
         members.select("id", "class")
-        .join(open_ids, "id", "left_semi")
+        .join(_sharing(members), "id", "left_semi")
         .join(texts, "id")
         .select("id", "class", "text")
         .mapInArrow(_elements, "id long, class long, size long, element long")
@@ -324,7 +297,7 @@ def _renamed(members: DataFrame, merged: DataFrame) -> DataFrame:
     renamed = merged.select(F.col("id").alias("class"), "component")
     return materialize(
         members.join(renamed, "class", "left").select(
-            "id", F.coalesce("component", "class").alias("class"), "keys", "signature"
+            "id", F.coalesce("component", "class").alias("class"), "keys"
         )
     )
 
@@ -340,41 +313,28 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
 
     Equal texts are reduced to one before any comparison.  The texts that share a band
-    key are put in a random order, and each is compared with those of its neighbours
-    whose signatures agree most with its own.  So a group of thousands costs a few
-    comparisons per text, not one per pair.  Another round takes
-    another order, and looks only at neighbours of different classes.  The links that are
-    then still missing between classes are found by their rare shingles.
+    key are put in a random order, and each is compared with the next one.  A few keys are
+    read at a time, and classes are joined in between, so a group of thousands costs a few
+    comparisons per text, not one per pair: neighbours of one class need none.  The links
+    that are then still missing between classes are found by their rare shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
-        texts.mapInArrow(
-            _sketches, "id long, content_a long, content_b long, keys array<long>, signature array<int>"
-        )
+        texts.mapInArrow(_sketches, "id long, content_a long, content_b long, keys array<long>")
     )
     content = ["content_a", "content_b"]
     kept = materialize(sketches.groupBy(*content).agg(F.min("id").alias("text_id"), F.count("*").alias("copies")))
     unique = sketches.join(kept.select(F.col("text_id").alias("id")), "id", "left_semi")
-    members = unique.select("id", F.col("id").alias("class"), "keys", "signature")
-
-    pairs = _candidates(members, turn=0)
-    # a text without a neighbour now shares no key with any other
-    shared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    members = materialize(members.join(shared, "id", "left_semi"))
+    members = unique.select("id", F.col("id").alias("class"), "keys")
+    members = materialize(members.join(_sharing(members), "id", "left_semi"))
     folder = new_run_dir(docs.sparkSession, "near_duplicates")
     texts.join(members.select("id"), "id", "left_semi").write.parquet(folder)
     texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
-    compared = []
-    for _ in range(ROUNDS):
-        compared.append(materialize(_likeliest(pairs, members)))
-        merged = _joined_classes(compared[-1], texts)
-        if merged.isEmpty():
-            break
-        members = _renamed(members, merged)
-        pairs = _candidates(members, turn=len(compared))
-        for earlier in compared:
-            pairs = pairs.join(earlier.select("a", "b"), ["a", "b"], "left_anti")
+    first = 0
+    for count in KEY_TURNS:
+        members = _renamed(members, _joined_classes(_candidates(members, first, count), texts))
+        first += count
     members = _renamed(members, _joined_classes(_remaining_pairs(members, texts), texts))
 
     copies = kept.where("copies > 1").select(*content, "text_id")

@@ -18,7 +18,7 @@ from clicklens.llm.elias_fano import EliasFano
 from clicklens.llm.exact_duplicates import exact_duplicates
 from clicklens.llm.line_duplicates import remove_repeated_lines
 from clicklens.llm.mixing import mix_documents, mixing_plan, word_count
-from clicklens.llm.near_duplicates import near_duplicate_classes
+from clicklens.llm.near_duplicates import _sharing, near_duplicate_classes
 from clicklens.llm.packing import pack_documents
 from clicklens.llm.personal_data import find_personal_data
 from clicklens.llm.quality import quality_scores
@@ -90,6 +90,13 @@ def test_near_duplicates_finds_few_links_in_a_large_template_group(spark):
     }
 
 
+def test_texts_that_share_one_key_are_found_in_any_task(spark):
+    # 2,000 pairs with one key in common, and as many texts alone, over many tasks
+    rows = [(i, i, [10**9 + i, i // 2 if i < 4000 else -i]) for i in range(6000)]
+    members = spark.createDataFrame(rows, "id long, class long, keys array<long>").repartition(97)
+    assert sorted(r.id for r in _sharing(members).collect()) == list(range(4000))
+
+
 def test_exact_duplicates_match_brute_force(docs, empty):
     normal = {i: re.sub(BLANKS, " ", t or "") for i, t in TEXTS.items()}
     for row in exact_duplicates(docs).collect():
