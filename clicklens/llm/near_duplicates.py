@@ -24,7 +24,8 @@ MIN_SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4  # at similarity 0.8 a pair misses all bands with probability 3e-6
 SIGNATURE = BANDS * BAND_ROWS
-KEY_TURNS = (3, 7, 14)  # keys that are read in each round: a large group is nearly one class before most of them
+KEY_TURNS = (6,)  # keys that are read in each round before the full search: a large group is nearly one class by then
+MARK_WORDS = 8  # of 64 bits, in which a text marks its shingles to bound how many two texts differ in
 SPREAD_TEXTS = 2000  # texts with one shingle that are looked up together
 
 
@@ -241,6 +242,16 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, names=["id", "class", "size", "element"])
 
 
+def _marks(elements: DataFrame) -> DataFrame:
+    """For each text an array of bits, each turned over once for every shingle that falls on it.
+
+    Two texts differ in at least as many shingles as in bits.
+    """
+    bit = F.expr(f"shiftleft(1L, CAST(pmod(element div {MARK_WORDS}, 64) AS INT))")
+    words = [F.bit_xor(F.when(F.expr(f"pmod(element, {MARK_WORDS}) = {i}"), bit).otherwise(0)) for i in range(MARK_WORDS)]
+    return elements.groupBy("id").agg(F.array(*words).alias("marks"))
+
+
 def _remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs of texts of different classes that can still be similar enough.
 
@@ -270,20 +281,23 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
         elements.join(common, "element")
         .withColumn("left", F.row_number().over(rest))  # this shingle and the shared ones after it
         .where(F.col("left") >= MIN_SIMILARITY * F.col("size") - 1e-6)
+        .join(_marks(elements), "id")
         .withColumn("parts", F.expr(f"1 + texts div {SPREAD_TEXTS}"))
     )
     shorter = first.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).select(
         "element", F.expr("pmod(xxhash64(id), parts)").alias("part"),
-        *(F.col(c).alias(f"{c}_a") for c in ("id", "class", "size", "left")),
+        *(F.col(c).alias(f"{c}_a") for c in ("id", "class", "size", "left", "marks")),
     )
     longer = first.select(
         "element", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"),
-        *(F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "left")),
+        *(F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "left", "marks")),
     )
+    different = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(MARK_WORDS))
     possible = (
         (F.col("class_a") != F.col("class_b"))
         & (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
         & (F.least("left_a", "left_b") >= share * (F.col("size_a") + F.col("size_b")) - 1e-6)
+        & (F.expr(different) <= (1 - 2 * share) * (F.col("size_a") + F.col("size_b")) + 1e-6)
     )
     return (
         shorter.join(longer, ["element", "part"]).where(possible)
