@@ -24,7 +24,8 @@ def parse_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _clicks_and_bans(spark, base_dir, threshold=ads.CLICK_THRESHOLD):
     clicks = ads.parse_ad_clicks(inputs.ad_log(spark, base_dir))
-    return clicks, ads.ad_blacklist(clicks, threshold)
+    # written out, the bans have a known size: Spark broadcasts them or splits a heavy user
+    return clicks, materialize(ads.ad_blacklist(clicks, threshold))
 
 
 def accepted_clicks(spark: SparkSession, base_dir: str, threshold: int = ads.CLICK_THRESHOLD) -> DataFrame:

@@ -33,6 +33,23 @@ def null_counts(table: DataFrame, name: str) -> DataFrame:
     )
 
 
+def publish_table(table: DataFrame, name: str, folder: str) -> None:
+    """Write ``table`` to ``folder`` and then point the catalog name to it.
+
+    The name moves only once all files are there, so a failed write leaves the old table.
+    """
+    spark = table.sparkSession
+    table.write.parquet(folder)
+    written = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == written:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        # other columns need a new entry; the files of an external table stay
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, folder, "parquet")
+
+
 def publish_catalog_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the catalog tables by those of ``base_dir`` and report what they hold.
 
@@ -41,8 +58,7 @@ def publish_catalog_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = new_run_dir(spark, "catalog")
     for name in CATALOG_TABLES:
-        table = spark.read.parquet(f"{base_dir}/{name}.parquet")
-        table.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
+        publish_table(spark.read.parquet(f"{base_dir}/{name}.parquet"), name, f"{folder}/{name}")
     return reduce(DataFrame.unionByName, (null_counts(spark.table(name), name) for name in CATALOG_TABLES))
 
 

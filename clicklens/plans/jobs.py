@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from clicklens.params import TaskParams
 from clicklens.plans import session_reports as session_reports_of
 from clicklens.plans.session_reports import session_random_extract_from, top10_session_from
 from clicklens.plans.workspace import materialize
-from clicklens.sinks.reports import append_report, replace_dates, replace_table_by_date
+from clicklens.sinks.reports import append_report, read_report, replace_date, replace_dates, replace_table_by_date
+from clicklens.sources.files import matching
 from clicklens.sources.tables import USER_INFO_SCHEMA, USER_VISIT_ACTION_SCHEMA, use_utc
 
 SESSION_REPORTS = ("session_stat_ratio", "session_random_extract", "top10_category", "top10_session")
@@ -68,9 +71,9 @@ def run_session_job(
     users = _fixed(raw_users, USER_INFO_SCHEMA)
     reports = session_reports(actions, users, params, task_id)
     for name in SESSION_REPORTS:
-        append_report(reports[name], f"{out_dir}/{name}")
+        append_report(reports[name], f"{out_dir}/{name}", task_id)
     counts = [
-        spark.read.parquet(f"{out_dir}/{name}")
+        read_report(spark, f"{out_dir}/{name}")
         .where(F.col("task_id") == task_id)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
@@ -86,8 +89,8 @@ def run_page_job(spark: SparkSession, actions: DataFrame, params: TaskParams, ta
     """Append the page conversion rates of one run to ``page_split_ratio``."""
     ranged = actions_in_range(actions, params.start_date, params.end_date, inclusive=True)
     report = pages.page_split_ratio(ranged, params.target_page_flow, task_id)
-    append_report(report, f"{out_dir}/page_split_ratio")
-    return spark.read.parquet(f"{out_dir}/page_split_ratio").where(F.col("task_id") == task_id)
+    append_report(report, f"{out_dir}/page_split_ratio", task_id)
+    return read_report(spark, f"{out_dir}/page_split_ratio").where(F.col("task_id") == task_id)
 
 
 def run_area_job(
@@ -102,8 +105,8 @@ def run_area_job(
     """Append the top products per area of one run to ``area_top3_product``."""
     counts = area_product_clicks(clicks_with_area(product_clicks(actions, params), cities))
     top = area_top_products(counts, products, params.top_products)
-    append_report(top.select(F.lit(task_id).alias("task_id"), *top.columns), f"{out_dir}/area_top3_product")
-    return spark.read.parquet(f"{out_dir}/area_top3_product").where(F.col("task_id") == task_id)
+    append_report(top.select(F.lit(task_id).alias("task_id"), *top.columns), f"{out_dir}/area_top3_product", task_id)
+    return read_report(spark, f"{out_dir}/area_top3_product").where(F.col("task_id") == task_id)
 
 
 def write_actions(raw_actions: DataFrame, path: str) -> None:
@@ -111,13 +114,18 @@ def write_actions(raw_actions: DataFrame, path: str) -> None:
     replace_table_by_date(normalize_actions(_fixed(raw_actions, USER_VISIT_ACTION_SCHEMA)), path)
 
 
-def load_actions(raw_load: DataFrame, path: str) -> None:
+def load_actions(raw_load: DataFrame, path: str, date: dt.date | None = None) -> None:
     """Type one load of raw actions and replace only the dates it holds.
 
     Reloading a date replaces that date's rows, and a late load of another
-    date leaves the rest of the table untouched.
+    date leaves the rest of the table untouched.  With ``date``, the load stands for all of
+    that date: its rows are replaced even if the load has none.
     """
-    replace_dates(normalize_actions(_fixed(raw_load, USER_VISIT_ACTION_SCHEMA)), path)
+    actions = normalize_actions(_fixed(raw_load, USER_VISIT_ACTION_SCHEMA))
+    if date is None:
+        replace_dates(actions, path)
+    else:
+        replace_date(actions.where(F.col("date") == F.lit(date)), path, date)
 
 
 def read_actions(spark: SparkSession, path: str) -> DataFrame:
@@ -130,38 +138,53 @@ def read_actions(spark: SparkSession, path: str) -> DataFrame:
 class IncrementalSessions:
     """Session summaries kept current across successive loads of actions.
 
-    Each load is merged into the stored summaries and written as a new
-    version under ``store_dir``; the written table also cuts the lineage, so
-    a long chain of loads never replays earlier ones.
+    The store is split by session into ``PARTS``.  A load rewrites only the parts whose
+    sessions it touches, as new folders, and counts once its marker is written after them.
+    A load that failed half-way is not seen, and can simply be applied again.
     """
 
+    PARTS = 256
+
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store_dir = store_dir.rstrip("/")
-        self.version = self._latest()  # the last complete version; 0 when nothing is stored
 
-    def _latest(self) -> int:
-        """The latest version whose write was completed, also by an earlier process."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        store = hadoop.Path(self.store_dir)
-        done = store.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(hadoop.Path(store, "v*/_SUCCESS"))
-        return max((int(f.getPath().getParent().getName()[1:]) for f in done or ()), default=0)
+    def _numbers(self, pattern: str) -> set[int]:
+        return {int(path.split("load=")[1].split("/")[0]) for path in matching(self.spark, f"{self.store_dir}/{pattern}")}
+
+    def _stored(self, parts: list[int] | None = None) -> DataFrame | None:
+        """The summaries of some parts (of all by default) as of the latest complete load."""
+        complete, latest = self._numbers("_loads/load=*/_SUCCESS"), {}
+        names = "*" if parts is None else "{" + ",".join(map(str, parts)) + "}"
+        for folder in matching(self.spark, f"{self.store_dir}/part={names}/load=*"):
+            part, _, number = folder.rpartition("/load=")
+            if int(number) in complete:
+                latest[part] = max(latest.get(part, 0), int(number))
+        folders = [f"{part}/load={number}" for part, number in latest.items()]
+        return self.spark.read.parquet(*folders) if folders else None
 
     def current(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.store_dir}/v{self.version}")
+        return self._stored()
 
-    def apply_load(self, new_actions: DataFrame) -> DataFrame:
+    def apply_load(self, new_actions: DataFrame) -> DataFrame | None:
         """Merge a load of typed actions into the stored summaries and store the result."""
-        stored = self.current()
+        # a number that no load has used, complete or not
+        load = max(self._numbers("*/load=*"), default=0) + 1
+        part = F.pmod(F.xxhash64("session_id"), F.lit(self.PARTS))
+        touched = [row[0] for row in new_actions.select(part).distinct().collect()]
+        stored = self._stored(touched) if touched else None
         merged = (
             sessions.session_summary(new_actions)
             if stored is None
             else sessions.merge_session_summaries(stored, new_actions)
         )
-        self.version += 1
-        merged.write.mode("overwrite").parquet(f"{self.store_dir}/v{self.version}")
+        (
+            merged.withColumns({"part": part, "load": F.lit(load)})
+            .hint("rebalance", "part")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "load")
+            .parquet(self.store_dir)
+        )
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.store_dir}/_loads/load={load}")
         return self.current()
 
     def report(self, users: DataFrame, params: TaskParams, task_id: str) -> DataFrame:
@@ -234,8 +257,8 @@ def _appended(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     from clicklens.plans.workspace import new_run_dir
 
     path = f"{new_run_dir(spark, name)}/{name}"
-    append_report(report, path)
-    return spark.read.schema(report.schema).parquet(path)
+    append_report(report, path, session_reports_of.DEFAULT_TASK_ID)
+    return read_report(spark, path, report.schema)
 
 
 def session_ratio_job(spark: SparkSession, base_dir: str) -> DataFrame:

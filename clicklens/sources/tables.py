@@ -73,6 +73,8 @@ AD_CLICK_LOG_SCHEMA = StructType(
     ]
 )
 
+CATALOG = "catalog:"  # before a database name, in place of a folder
+
 SCHEMAS = {
     "user_visit_action": USER_VISIT_ACTION_SCHEMA,
     "user_info": USER_INFO_SCHEMA,
@@ -97,7 +99,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}"
 
 
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read one raw table by name; its columns must have the names and types that the reports expect."""
+    table = spark.table(f"{database}.{name}")
+    found = {field.name: field.dataType for field in table.schema}
+    wrong = [f.name for f in SCHEMAS[name] if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"table {database}.{name} lacks, or has with another type: {', '.join(wrong)}")
+    return table.select(*SCHEMAS[name].names)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table under its fixed schema."""
+    """Read one raw table under its fixed schema, from a folder or, with ``catalog:<database>``, by name."""
     use_utc(spark)
+    if base_dir.startswith(CATALOG):
+        return read_catalog_table(spark, base_dir.removeprefix(CATALOG), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

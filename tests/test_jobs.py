@@ -1,10 +1,16 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import sessions
 from clicklens.operators.actions import normalize_actions
 from clicklens.params import InvalidParameters, TaskParams
-from clicklens.plans import jobs
+from clicklens.plans import jobs, session_reports
+from clicklens.plans.catalog import publish_table
+from clicklens.sinks.reports import append_report, read_report
+from clicklens.sources.files import matching
+from clicklens.sources.tables import read_table
 from tests.builders import action, actions_df
 from tests.test_sessions import golden_users
 
@@ -78,6 +84,58 @@ def test_incremental_summaries_equal_one_pass(spark, scratch):
     assert report.session_count == 3
 
 
+def test_failed_load_can_be_repeated_and_small_loads_rewrite_few_parts(spark, scratch, monkeypatch):
+    acts = normalize_actions(_raw(spark))
+    first, second = (acts.where(F.col("session_id") == "s1"), acts.where(F.col("session_id") != "s1"))
+    store = jobs.IncrementalSessions(spark, f"{scratch}/store")
+    store.apply_load(first)
+    with monkeypatch.context() as broken:
+        # all files are written, but the load is never completed
+        broken.setattr(type(spark), "range", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.apply_load(second)
+    assert _sorted_rows(store.current()) == _sorted_rows(sessions.session_summary(first))
+    again = jobs.IncrementalSessions(spark, f"{scratch}/store")
+    assert _sorted_rows(again.apply_load(second)) == _sorted_rows(sessions.session_summary(acts))
+    # another load of one session writes one part
+    again.apply_load(first)
+    assert len(matching(spark, f"{scratch}/store/part=*/load=4")) == 1
+
+
+def test_repeated_run_replaces_only_its_own_rows(spark, scratch):
+    report = spark.range(3).withColumn("task_id", F.lit("a/1"))
+    append_report(report, f"{scratch}/report", "a/1")
+    append_report(report.withColumn("task_id", F.lit("b")), f"{scratch}/report", "b")
+    append_report(report.where("id = 0"), f"{scratch}/report", "a/1")
+    assert _sorted_rows(read_report(spark, f"{scratch}/report")) == [("0", "a/1"), ("0", "b"), ("1", "b"), ("2", "b")]
+
+
+def test_reload_of_an_emptied_date_removes_its_rows(spark, scratch):
+    raw, day = _raw(spark), dt.date(2026, 5, 2)
+    jobs.write_actions(raw, f"{scratch}/actions")
+    jobs.load_actions(raw.limit(0), f"{scratch}/actions", day)
+    rest = normalize_actions(raw).where(F.col("date") != F.lit(day))
+    assert _sorted_rows(jobs.read_actions(spark, f"{scratch}/actions")) == _sorted_rows(rest)
+
+
+def test_tables_are_published_whole_and_read_by_name(spark, scratch, small_dir):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS shop LOCATION '{scratch}/shop'")
+    for name in ("user_visit_action", "user_info"):
+        publish_table(read_table(spark, small_dir, name), f"shop.{name}", f"{scratch}/1/{name}")
+    by_path, by_name = (session_reports.top10_category(spark, base) for base in (small_dir, "catalog:shop"))
+    assert _sorted_rows(by_name) == _sorted_rows(by_path) != []
+    users = spark.table("shop.user_info").count()
+    with pytest.raises(Exception):
+        failing = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("user_id"))
+        publish_table(failing, "shop.user_info", f"{scratch}/2/user_info")
+    assert spark.table("shop.user_info").count() == users
+    publish_table(spark.table("shop.user_info").limit(7), "shop.user_info", f"{scratch}/3/user_info")
+    assert spark.table("shop.user_info").count() == 7
+    publish_table(spark.range(2).withColumnRenamed("id", "user_id"), "shop.user_info", f"{scratch}/4/user_info")
+    with pytest.raises(ValueError, match="username"):
+        read_table(spark, "catalog:shop", "user_info")
+
+
 def test_page_and_area_jobs_append(spark, scratch):
     from tests.builders import cities_df, products_df
 
