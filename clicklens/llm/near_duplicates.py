@@ -24,7 +24,6 @@ MIN_SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4  # at similarity 0.8 a pair misses all bands with probability 3e-6
 SIGNATURE = BANDS * BAND_ROWS
-KEY_TURNS = (6,)  # keys that are read in each round before the full search: a large group is nearly one class by then
 MARK_WORDS = 8  # of 64 bits, in which a text marks its shingles to bound how many two texts differ in
 SPREAD_TEXTS = 2000  # texts with one shingle that are looked up together
 
@@ -207,14 +206,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = rows[:, -1:]
 
 
-def _candidates(members: DataFrame, first: int, count: int) -> DataFrame:
-    """Pairs of ``members`` (``id``, ``class``) of different classes that are neighbours under some band keys.
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of ``members`` (``id``, ``class``) of different classes that are neighbours under a band key.
 
     The texts of a key stand in a random order.  Sorting by key and place lets Spark cut
     a key with very many texts into several tasks.
     """
     return (
-        members.select(F.explode(F.slice("keys", first + 1, count)).alias("key"), "id", "class")
+        members.select(F.explode("keys").alias("key"), "id", "class")
         .withColumn("place", F.xxhash64("key", "id"))
         .repartitionByRange("key", "place")
         .sortWithinPartitions("key", "place")
@@ -327,10 +326,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
 
     Equal texts are reduced to one before any comparison.  The texts that share a band
-    key are put in a random order, and each is compared with the next one.  A few keys are
-    read at a time, and classes are joined in between, so a group of thousands costs a few
-    comparisons per text, not one per pair: neighbours of one class need none.  The links
-    that are then still missing between classes are found by their rare shingles.
+    key are put in a random order, and each is compared with the next one.  So a group of
+    thousands costs a few comparisons per text, not one per pair, and is mostly one class
+    afterwards.  The links that are then still missing between classes are found by their
+    rare shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
@@ -345,10 +344,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts.join(members.select("id"), "id", "left_semi").write.parquet(folder)
     texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
-    first = 0
-    for count in KEY_TURNS:
-        members = _renamed(members, _joined_classes(_candidates(members, first, count), texts))
-        first += count
+    members = _renamed(members, _joined_classes(_candidates(members), texts))
     members = _renamed(members, _joined_classes(_remaining_pairs(members, texts), texts))
 
     copies = kept.where("copies > 1").select(*content, "text_id")
