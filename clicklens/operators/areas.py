@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.columns import area_level, city_label, join_distinct_sorted
 from clicklens.operators.dimensions import product_status_labels
+from clicklens.operators.ranking import with_rows_before
 
 
 def product_clicks(actions: DataFrame, params, *extra: str) -> DataFrame:
@@ -80,8 +81,7 @@ def area_category_counts(actions: DataFrame, cities: DataFrame, params) -> DataF
 
 def product_click_ranking(actions: DataFrame, products: DataFrame, params) -> DataFrame:
     """All known products ranked by clicks over the inclusive range, with
-    distinct sessions, name and status.  The ranking is global, so it is a
-    sort of one row per product (bounded by the product dimension)."""
+    distinct sessions, name and status.  The products are ranked over many tasks."""
     clicks = actions.where(
         F.col("click_product_id").isNotNull()
         & F.col("date").between(F.lit(params.start_date), F.lit(params.end_date))
@@ -90,14 +90,14 @@ def product_click_ranking(actions: DataFrame, products: DataFrame, params) -> Da
         F.count(F.lit(1)).alias("click_count"), F.countDistinct("session_id").alias("session_count")
     )
     known = counts.join(product_status_labels(products), "product_id")
-    w = Window.orderBy(F.desc("click_count"), F.asc("product_id"))
-    return known.select(
+    ranked = with_rows_before(known, [F.desc("click_count"), F.asc("product_id")])
+    return ranked.select(
         "product_id",
         "product_name",
         "product_status",
         "click_count",
         "session_count",
-        F.row_number().over(w).alias("rn"),
+        (F.col("rows_before") + 1).cast("int").alias("rn"),
     )
 
 

@@ -18,9 +18,14 @@ def cohort_actions(actions: DataFrame, cohort: DataFrame, params) -> DataFrame:
     return ranged.join(cohort.select("session_id"), "session_id", "left_semi")
 
 
-def active_categories(events: DataFrame) -> DataFrame:
-    """Distinct categories that were clicked, ordered or paid for."""
-    return events.select("category_id").distinct()
+def cohort_category_events(actions: DataFrame, cohort: DataFrame, params) -> DataFrame:
+    """The cohort's category events, one row each: (session_id, category_id, kind).
+
+    Only actions that hold an event meet the cohort's session ids, and they are
+    taken apart after that, so no session's events are ever gathered in one row.
+    """
+    touching = actions.where("click_category_id IS NOT NULL OR size(order_category_ids) > 0 OR size(pay_category_ids) > 0")
+    return category_events(cohort_actions(touching, cohort, params))
 
 
 def category_scorecard(events: DataFrame) -> DataFrame:

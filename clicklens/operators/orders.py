@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators.ranking import with_scores
+
 
 def unpaid_orders(actions: DataFrame) -> DataFrame:
     """Per (user, product): orders with no payment of the product at or after them.
@@ -125,3 +127,19 @@ def ad_order_attribution(actions: DataFrame, accepted: DataFrame) -> DataFrame:
     )
     clicks = accepted.groupBy("date", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
     return clicks.join(credited, ["date", "ad_id"], "left").na.fill(0, ["order_count", "buyer_count"])
+
+
+def paying_user_scores(actions: DataFrame) -> DataFrame:
+    """Score every paying user from 1 to 5 by how recently, how often and how much they paid."""
+    payers = (
+        actions.where("action_time IS NOT NULL AND size(pay_product_ids) > 0")
+        .groupBy("user_id")
+        .agg(
+            F.max("action_time").alias("last_pay_time"),
+            F.count(F.lit(1)).alias("pay_count"),
+            F.sum(F.size("pay_product_ids")).alias("product_count"),
+        )
+        .withColumn("_recency", F.unix_seconds("last_pay_time"))
+    )
+    scores = {"_recency": "recency_score", "pay_count": "frequency_score", "product_count": "volume_score"}
+    return with_scores(payers, scores).drop("_recency")

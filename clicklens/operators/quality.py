@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import parse_action_time
-from clicklens.operators.actions import ACTION_COLUMNS
+from clicklens.operators.actions import ACTION_COLUMNS, normalize_actions
 
 
 def actions_data_quality(raw: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
@@ -41,3 +41,17 @@ def actions_data_quality(raw: DataFrame, users: DataFrame, cities: DataFrame) ->
         F.sum(F.when(F.col("_known_city").isNull(), n).otherwise(zero)).cast("bigint").alias("unknown_city_rows"),
         F.sum(F.when(F.col("misfiled"), n).otherwise(zero)).cast("bigint").alias("misfiled_rows"),
     )
+
+
+def repaired_actions(raw: DataFrame) -> DataFrame:
+    """Typed actions with a readable time, each once and under the UTC date of its time.
+
+    Loading the same rows again, under whatever date, changes nothing.
+    """
+    timed = normalize_actions(raw).where("action_time IS NOT NULL")
+    return timed.withColumn("date", F.to_date("action_time")).distinct()
+
+
+def untimed_actions(raw: DataFrame) -> DataFrame:
+    """The raw rows whose time cannot be read, repeats included."""
+    return raw.where(parse_action_time(F.col("action_time")).isNull())

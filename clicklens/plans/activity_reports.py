@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import activity, quality, sessions
+from clicklens.operators import activity, quality, sessions, visits
 from clicklens.plans import inputs
 from clicklens.sources.tables import read_table
 from clicklens.plans.sql_common import ACTIONS_CTE, summary_cte
@@ -31,6 +31,16 @@ def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.user_retention(inputs.actions(spark, base_dir).where("action_time IS NOT NULL"))
 
 
+def user_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's visits: actions with no pause of more than 30 minutes between them."""
+    return visits.user_visits(inputs.actions(spark, base_dir).where("action_time IS NOT NULL"))
+
+
+def search_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per keyword: searches, and those that lead to a click, an order or a payment."""
+    return visits.search_conversion(inputs.actions(spark, base_dir).where("action_time IS NOT NULL"))
+
+
 def approx_distinct_sessions_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact views and sketched distinct sessions and users per (date, page)."""
     return activity.approx_distinct_sessions_per_page(inputs.actions(spark, base_dir))
@@ -83,6 +93,43 @@ SELECT keyword, count(*)::BIGINT AS search_count, count(DISTINCT session_id)::BI
   count(DISTINCT user_id)::BIGINT AS user_count
 FROM kw WHERE keyword <> '' GROUP BY keyword"""
 
+USER_VISITS_SQL = f"""WITH {ACTIONS_CTE},
+gaps AS (
+  SELECT user_id, session_id, action_time,
+    coalesce(action_time - lag(action_time) OVER (PARTITION BY user_id ORDER BY action_time) > INTERVAL 30 MINUTE, TRUE) AS starts
+  FROM actions WHERE action_time IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY action_time)::INTEGER AS visit_no FROM gaps
+)
+SELECT user_id, visit_no, min(action_time) AS start_time, max(action_time) AS end_time,
+  date_diff('second', min(action_time), max(action_time))::BIGINT AS visit_length,
+  count(*)::BIGINT AS action_count, count(DISTINCT session_id)::BIGINT AS session_count
+FROM numbered GROUP BY user_id, visit_no"""
+
+SEARCH_CONVERSION_SQL = f"""WITH {ACTIONS_CTE},
+timed AS (
+  SELECT row_number() OVER () AS id, *,
+    lower(regexp_replace(regexp_replace(search_keyword, '\\s+', ' ', 'g'), '^ | $', '', 'g')) AS keyword
+  FROM actions WHERE action_time IS NOT NULL
+),
+searches AS (SELECT id, session_id, action_time, keyword FROM timed WHERE keyword <> ''),
+ends AS (
+  SELECT s.id, min(n.action_time) AS next_time
+  FROM searches s JOIN searches n ON n.session_id = s.session_id AND n.action_time > s.action_time GROUP BY s.id
+),
+outcomes AS (
+  SELECT s.id, s.keyword, bool_or(t.click_category_id IS NOT NULL) AS clicked,
+    bool_or(t.order_category_ids IS NOT NULL) AS ordered, bool_or(t.pay_category_ids IS NOT NULL) AS paid
+  FROM searches s LEFT JOIN ends e USING (id) JOIN timed t ON t.session_id = s.session_id
+    AND t.action_time >= s.action_time AND (e.next_time IS NULL OR t.action_time < e.next_time)
+  GROUP BY s.id, s.keyword
+)
+SELECT keyword, count(*)::BIGINT AS search_count, count_if(clicked)::BIGINT AS clicked_searches,
+  count_if(ordered)::BIGINT AS ordered_searches, count_if(paid)::BIGINT AS paid_searches,
+  count_if(ordered) / count(*) AS order_rate
+FROM outcomes GROUP BY keyword"""
+
 USER_RETENTION_SQL = f"""WITH {ACTIONS_CTE},
 days AS (SELECT DISTINCT user_id, CAST(action_time AS DATE) AS day FROM actions WHERE action_time IS NOT NULL),
 firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),

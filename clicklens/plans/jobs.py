@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,13 @@ from clicklens.operators import categories as cat
 from clicklens.operators import pages, sessions
 from clicklens.operators.actions import ACTION_COLUMNS, actions_in_range, normalize_actions
 from clicklens.operators.areas import area_product_clicks, area_top_products, clicks_with_area, product_clicks
+from clicklens.operators.quality import repaired_actions, untimed_actions
 from clicklens.params import TaskParams
 from clicklens.plans import session_reports as session_reports_of
+from clicklens.plans.area_reports import AREA_TOP3_PRODUCT_SQL
+from clicklens.plans.page_reports import PAGE_SPLIT_RATIO_SQL
 from clicklens.plans.session_reports import session_random_extract_from, top10_session_from
+from clicklens.plans.sql_common import ACTIONS_CTE
 from clicklens.plans.workspace import materialize
 from clicklens.sinks.reports import append_report, read_report, replace_date, replace_dates, replace_table_by_date
 from clicklens.sources.files import matching
@@ -37,14 +42,14 @@ def _fixed(df: DataFrame, schema) -> DataFrame:
 def session_reports(actions: DataFrame, users: DataFrame, params: TaskParams, task_id: str) -> dict[str, DataFrame]:
     """The four session reports of one run, all planned over one cohort,
     which is computed once and written to the shared checkpoint folder."""
-    observed, counters = sessions.observe_cohort(sessions.session_cohort(actions, users, params, with_events=True))
+    observed, counters = sessions.observe_cohort(sessions.session_cohort(actions, users, params))
     cohort = materialize(observed)
-    events = sessions.cohort_category_events(cohort)
+    events = materialize(cat.cohort_category_events(actions, cohort, params))
     top = cat.top_categories(cat.category_scorecard(events), params.top_categories, task_id)
     return {
         "_counters": counters,
-        "session_stat_ratio": sessions.session_stat_ratio(cohort.drop("events"), task_id),
-        "session_random_extract": session_random_extract_from(cohort.drop("events"), params, task_id),
+        "session_stat_ratio": sessions.session_stat_ratio(cohort, task_id),
+        "session_random_extract": session_random_extract_from(cohort, params, task_id),
         "top10_category": top,
         "top10_session": top10_session_from(events, params, task_id),
     }
@@ -135,6 +140,13 @@ def read_actions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(typed.schema).parquet(path).select(*ACTION_COLUMNS)
 
 
+def repair_actions(raw_actions: DataFrame, path: str, quarantine_path: str) -> None:
+    """Write the repaired action table to ``path`` and the rows without a readable time to ``quarantine_path``."""
+    raw = _fixed(raw_actions, USER_VISIT_ACTION_SCHEMA)
+    untimed_actions(raw).write.mode("overwrite").parquet(quarantine_path)
+    replace_table_by_date(repaired_actions(raw).hint("rebalance", "date"), path)
+
+
 class IncrementalSessions:
     """Session summaries kept current across successive loads of actions.
 
@@ -220,6 +232,19 @@ def normalize_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_actions(spark, path)
 
 
+def repair_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair the raw action table of a folder and return the table written.
+
+    Both it and the quarantine table go to a fresh folder of the shared work area.
+    """
+    from clicklens.plans.workspace import new_run_dir
+    from clicklens.sources.tables import read_table
+
+    folder = new_run_dir(spark, "repaired_actions")
+    repair_actions(read_table(spark, base_dir, "user_visit_action"), f"{folder}/user_visit_action", f"{folder}/untimed")
+    return read_actions(spark, f"{folder}/user_visit_action")
+
+
 def page_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the page conversion job with default parameters over a folder of
     tables and return the rows it appended."""
@@ -251,6 +276,68 @@ def area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# The key columns of each report whose figures a run returns.
+REPORT_KEYS = {
+    "session_stat_ratio": [],
+    "top10_category": ["category_id"],
+    "top10_session": ["category_id", "order_rn"],
+    "page_split_ratio": ["page_split"],
+    "area_top3_product": ["area", "rn"],
+}
+
+
+def report_figures(report: DataFrame, name: str) -> DataFrame:
+    """Each count and ratio of a report as a row: (table_name, item, measure, value)."""
+    figures = [c for c in report.columns if c.endswith(("count", "ratio"))]
+    rows = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in figures))
+    item = F.concat_ws(":", *(F.col(c).cast("string") for c in REPORT_KEYS[name]))
+    return report.select(F.lit(name).alias("table_name"), item.alias("item"), F.inline(rows))
+
+
+def run_catalog_reports(
+    spark: SparkSession, database: str, cities: DataFrame, params: TaskParams, task_id: str, out_dir: str
+) -> DataFrame:
+    """Append all six batch reports of one run from tables read by name, and return the run's figures.
+
+    All tables are looked up, and their columns checked, before any report is written.
+    Repeating a run replaces its rows and leaves those of other runs.
+    """
+    from clicklens.sources.tables import CATALOG, read_table
+
+    names = ("user_visit_action", "user_info", "product_info")
+    raw_actions, users, products = (read_table(spark, f"{CATALOG}{database}", name) for name in names)
+    actions = normalize_actions(raw_actions)
+    run_session_job(spark, raw_actions, users, params, task_id, out_dir)
+    run_page_job(spark, actions, params, task_id, out_dir)
+    run_area_job(spark, actions, cities, products, params, task_id, out_dir)
+
+    def rows(name: str) -> DataFrame:
+        return read_report(spark, f"{out_dir}/{name}").where(F.col("task_id") == task_id)
+
+    sampled = rows("session_random_extract").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    sampled = sampled.select(
+        F.lit("session_random_extract").alias("table_name"), F.lit("").alias("item"), F.lit("row_count").alias("measure"), "value"
+    )
+    return reduce(DataFrame.unionByName, (report_figures(rows(name), name) for name in REPORT_KEYS), sampled)
+
+
+def catalog_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the tables of a folder in the catalog and run all six batch reports on them."""
+    from clicklens.plans import inputs
+    from clicklens.plans.catalog import publish_catalog_tables
+    from clicklens.plans.workspace import new_run_dir
+
+    publish_catalog_tables(spark, base_dir)
+    return run_catalog_reports(
+        spark,
+        spark.catalog.currentDatabase(),
+        inputs.cities(spark, base_dir),
+        TaskParams(),
+        "nightly",
+        new_run_dir(spark, "catalog_reports"),
+    )
+
+
 def _appended(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     """Append a run's rows to a table under a fresh folder of the shared work
     area, and return the table."""
@@ -279,3 +366,32 @@ def top_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_session_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the leading sessions of the leading categories of one run."""
     return _appended(spark, session_reports_of.top10_session(spark, base_dir), "top10_session")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+REPAIR_ACTIONS_SQL = f"""WITH {ACTIONS_CTE}
+SELECT DISTINCT * REPLACE (CAST(action_time AS DATE) AS date) FROM actions WHERE action_time IS NOT NULL"""
+
+
+def _figures_sql(name: str, report_sql: str) -> str:
+    item = " || ':' || ".join(f"{c}::VARCHAR" for c in REPORT_KEYS[name]) or "''"
+    return (
+        f"SELECT '{name}' AS table_name, {item} AS item, f.measure, f.value FROM ({report_sql}) r, "
+        f"LATERAL (SELECT unnest(map_entries(CAST(to_json(r) AS MAP(VARCHAR, VARCHAR)))) AS e), "
+        f"LATERAL (SELECT e.key AS measure, TRY_CAST(e.value AS DOUBLE) AS value) f "
+        f"WHERE f.measure LIKE '%count' OR f.measure LIKE '%ratio'"
+    )
+
+
+CATALOG_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    [
+        _figures_sql("session_stat_ratio", session_reports_of.SESSION_STAT_RATIO_SQL),
+        _figures_sql("top10_category", session_reports_of.TOP10_CATEGORY_SQL),
+        _figures_sql("top10_session", session_reports_of.TOP10_SESSION_SQL),
+        _figures_sql("page_split_ratio", PAGE_SPLIT_RATIO_SQL),
+        _figures_sql("area_top3_product", AREA_TOP3_PRODUCT_SQL),
+        "SELECT 'session_random_extract', '', 'row_count', coalesce(sum(quota), 0)::DOUBLE "
+        f"FROM ({session_reports_of.SAMPLE_QUOTAS_SQL})",
+    ]
+)

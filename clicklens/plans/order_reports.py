@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import ads, orders
+from clicklens.operators import ads, orders, visits
 from clicklens.plans import inputs
 from clicklens.plans.sql_common import ACTIONS_CTE, CLICKS_CTES
 
@@ -25,8 +25,50 @@ def ad_order_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.ad_order_attribution(actions, ads.accepted_from_log(inputs.ad_log(spark, base_dir)))
 
 
+def product_purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: users who clicked it, then ordered it, then paid for it, and the median time that took."""
+    return visits.product_purchase_funnel(inputs.actions(spark, base_dir).where("action_time IS NOT NULL"))
+
+
+def paying_user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every paying user, scored by how recently, how often and how much they paid."""
+    return orders.paying_user_scores(inputs.actions(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the reports above.
 
+PRODUCT_PURCHASE_FUNNEL_SQL = f"""WITH {ACTIONS_CTE},
+timed AS (SELECT * FROM actions WHERE action_time IS NOT NULL),
+ordered AS (SELECT user_id, unnest(order_product_ids) AS product_id, action_time FROM timed),
+paid AS (SELECT user_id, unnest(pay_product_ids) AS product_id, action_time FROM timed),
+t1 AS (
+  SELECT user_id, click_product_id AS product_id, min(action_time) AS t1 FROM timed
+  WHERE click_product_id IS NOT NULL GROUP BY ALL
+),
+t2 AS (
+  SELECT t1.*, (SELECT min(o.action_time) FROM ordered o
+    WHERE o.user_id = t1.user_id AND o.product_id = t1.product_id AND o.action_time >= t1.t1) AS t2 FROM t1
+),
+t3 AS (
+  SELECT t2.*, (SELECT min(p.action_time) FROM paid p
+    WHERE p.user_id = t2.user_id AND p.product_id = t2.product_id AND p.action_time >= t2.t2) AS t3 FROM t2
+)
+SELECT product_id, count(t1)::BIGINT AS clicked_users, count(t2)::BIGINT AS ordered_users, count(t3)::BIGINT AS paid_users,
+  median(date_diff('second', t1, t3))::DOUBLE AS median_seconds
+FROM t3 GROUP BY product_id"""
+
+PAYING_USER_SCORES_SQL = f"""WITH {ACTIONS_CTE},
+payers AS (
+  SELECT user_id, max(action_time) AS last_pay_time, count(*)::BIGINT AS pay_count,
+    sum(len(pay_product_ids))::BIGINT AS product_count
+  FROM actions WHERE action_time IS NOT NULL AND len(pay_product_ids) > 0 GROUP BY user_id
+)
+SELECT *,
+  (1 + 5 * (rank() OVER (ORDER BY last_pay_time) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+  (1 + 5 * (rank() OVER (ORDER BY pay_count) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+  (1 + 5 * (rank() OVER (ORDER BY product_count) - 1) // count(*) OVER ())::INTEGER AS volume_score
+FROM payers"""
+
 UNPAID_ORDERS_SQL = f"""WITH {ACTIONS_CTE},
 ordered AS (
   SELECT user_id, unnest(list_distinct(order_product_ids)) AS product_id, action_time

@@ -134,8 +134,7 @@ def session_random_extract(
 
 def _cohort_events(spark, base_dir, params):
     acts = inputs.ranged_actions(spark, base_dir, params)
-    cohort = sessions.session_cohort(acts, inputs.users(spark, base_dir), params, with_events=True)
-    return sessions.cohort_category_events(cohort)
+    return cat.cohort_category_events(acts, session_cohort(spark, base_dir, params), params)
 
 
 def category_events(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -171,7 +170,8 @@ def top10_session(
     spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS, task_id: str = DEFAULT_TASK_ID
 ) -> DataFrame:
     """For each leading category, its most-clicking cohort sessions, ranked."""
-    return top10_session_from(_cohort_events(spark, base_dir, params), params, task_id)
+    # written out, as they are read for the categories and again for their sessions
+    return top10_session_from(materialize(_cohort_events(spark, base_dir, params)), params, task_id)
 
 
 def category_conversion_rates(spark: SparkSession, base_dir: str, params: TaskParams = DEFAULT_PARAMS) -> DataFrame:

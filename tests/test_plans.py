@@ -31,6 +31,11 @@ def test_city_dimension_is_broadcast(spark, folder):
     assert "WindowGroupLimit" in plan
 
 
+def test_category_events_are_not_gathered_per_session(spark, folder):
+    plan = _plan(session_reports.top10_category(spark, folder))
+    assert "collect_list" not in plan and "LeftSemi" in plan
+
+
 def test_top_sessions_use_group_limit(spark, folder):
     assert "WindowGroupLimit" in _plan(session_reports.top10_session(spark, folder))
 
