@@ -26,8 +26,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# anything that could identify someone: a code with at least six digits, letters and joints
-CANDIDATE = r"(?<![A-Za-z0-9._/+-])(?=[A-Za-z._/+-]*[0-9])[A-Za-z0-9._/+-]{6,40}(?![A-Za-z0-9._/+-])"
+# anything that could identify someone: a code of six or more digits, letters and joints, with a digit
+CANDIDATE = r"(?<![A-Za-z0-9._/+-])(?=[A-Za-z._/+-]*[0-9])[A-Za-z0-9._/+-]{6,}+"
 
 ROUNDS = 3
 MIN_SEEDS = 5  # different seeds that a context must precede
@@ -139,24 +139,45 @@ def contextual_spans(found: DataFrame) -> DataFrame:
     """Identifiers that stand in the contexts of known ones.
 
     ``found`` has ``doc_id``, ``spans`` (seeds) and ``others`` (further candidates).
-    Contexts and values form a graph.  In each round a context is trusted, for a kind,
-    by the mean confidence of the values after it, and a value that is no seed by the
-    mean trust of its contexts.  Contexts count from ``MIN_SEEDS`` different seeds on.
+    Identifiers found in one generation are seeds of the next, whose contexts may reveal
+    more; this ends with the first generation that finds none.
     Returns ``doc_id``, ``start``, ``kind`` and ``end``.
     """
     seeds = found.select("doc_id", F.explode("spans").alias("s")).select(
         _context(F.col("s.before")).alias("context"), F.col("s.value").alias("value"), F.col("s.kind").alias("kind")
     )
+    seeds = materialize(seeds.where("context IS NOT NULL").distinct())
     others = materialize(
         found.select("doc_id", F.explode("others").alias("s"))
         .select("doc_id", "s.start", "s.end", _context(F.col("s.before")).alias("context"), F.col("s.value").alias("value"))
         .where("context IS NOT NULL")
     )
-    # per context and kind: different seeds; per context: different other values
-    taught = materialize(
-        seeds.where("context IS NOT NULL").groupBy("context", "kind").agg(F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    )
-    links = materialize(others.select("context", "value").distinct().join(taught.select("context", "kind", "seeds"), "context"))
+    unknown = materialize(others.select("context", "value").distinct())
+    revealed = None
+    while True:
+        taught = _taught(seeds)
+        sure = materialize(_sure_values(unknown, taught))
+        revealed = sure if revealed is None else revealed.unionByName(sure)
+        if sure.isEmpty():
+            break
+        seeds = materialize(seeds.unionByName(unknown.join(sure, "value")))
+        unknown = materialize(unknown.join(sure, "value", "left_anti"))
+    return others.join(taught.select("context").distinct(), "context").join(revealed, "value").select("doc_id", "start", "kind", "end")
+
+
+def _taught(seeds: DataFrame) -> DataFrame:
+    """The contexts of at least ``MIN_SEEDS`` different seeds of a kind, with their number."""
+    return materialize(seeds.groupBy("context", "kind").agg(F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS))
+
+
+def _sure_values(unknown: DataFrame, taught: DataFrame) -> DataFrame:
+    """The values of ``unknown`` (``context``, ``value``) that the taught contexts show to be of a kind.
+
+    Contexts and values form a graph.  In each round a context is trusted, for a kind,
+    by the mean confidence of the values after it (seeds are certain), and a value by the
+    mean trust of its contexts.  Equal confidence in two kinds goes to the first of ``KINDS``.
+    """
+    links = materialize(unknown.join(taught, "context"))
     values = links.groupBy("value", "kind").agg(F.lit(0.0).alias("confidence"))
     for _ in range(ROUNDS):
         trust = (
@@ -164,11 +185,12 @@ def contextual_spans(found: DataFrame) -> DataFrame:
             .groupBy("context", "kind")
             .agg(((F.first("seeds") + F.sum("confidence")) / (F.first("seeds") + F.count("*"))).alias("trust"))
         )
+        # rounded, since sums differ in their last digits with the order of the rows
         values = materialize(
-            links.join(trust, ["context", "kind"]).groupBy("value", "kind").agg(F.avg("trust").alias("confidence"))
+            links.join(trust, ["context", "kind"]).groupBy("value", "kind").agg(F.round(F.avg("trust"), 9).alias("confidence"))
         )
-    sure = values.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy("value").agg(F.max_by("kind", "confidence").alias("kind"))
-    return others.join(taught.select("context").distinct(), "context").join(sure, "value").select("doc_id", "start", "kind", "end")
+    likeliest = F.max_by("kind", F.struct("confidence", -F.col("kind")))
+    return values.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy("value").agg(likeliest.alias("kind"))
 
 
 def _count(spans: Column, kind: int) -> Column:

@@ -248,6 +248,20 @@ def test_personal_data_places_and_contexts(spark, empty):
     assert find_personal_data(empty).collect() == []
 
 
+def test_found_identifiers_teach_new_contexts(spark):
+    # all names and numbers are invented
+    texts = [f"please write to name{i}@shop.example today" for i in range(60)]
+    texts += [f"please write to member-{i:04d} today" for i in range(5)]
+    # no pattern matches after these words, only members known from above
+    texts += [f"the card of member-{i:04d} is here" for i in range(5)]
+    long_name = "member-" + "9" * 60
+    texts += [f"the card of {long_name} is here", "the card of nobody is here", "the price of part-0001 is low"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in find_personal_data(docs).where("n_contextual > 0").collect()}
+    expected = {60 + i: "email:16:27" for i in range(5)} | {65 + i: "email:12:23" for i in range(5)}
+    assert found == expected | {70: f"email:12:{12 + len(long_name)}"}
+
+
 def test_clause_patterns():
     machine, lexicon = grammar(), Lexicon(frozenset(INSULTS), frozenset({"blurg"}))
 
