@@ -241,7 +241,9 @@ def repair_summaries(turns: DataFrame, conversations: DataFrame | None = None) -
     if conversations is not None:
         absent = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
         rows = rows.unionByName(absent, allowMissingColumns=True)
-    order = ["conv_id", F.asc_nulls_first("turn"), F.asc_nulls_first("role"), F.asc_nulls_first("text")]
+    # of equal rows the copies come after the one that stays, in whatever order a shuffle delivers them
+    copy = F.coalesce(F.col("fault") == "d", F.lit(False))
+    order = ["conv_id", F.asc_nulls_first("turn"), F.asc_nulls_first("role"), F.asc_nulls_first("text"), copy]
     ordered = materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order)
     runs = ordered.select("conv_id", "turn", "initial", "fault", F.spark_partition_id().cast("long").alias("part"))
     return (

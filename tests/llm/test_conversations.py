@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from clicklens.llm import conversations as module
 from clicklens.llm.conversations import conversation_digests, lightest_repairs, repair_summaries, repaired_turns
 from clicklens.plans.workspace import materialize
 
@@ -102,6 +103,18 @@ def test_summaries_and_repaired_texts(spark, conversations):
     assert repair_summaries(turns.limit(0)).count() == 0
 
 
+def test_copies_go_and_the_first_of_equal_turns_stays(spark, monkeypatch):
+    # a shuffle may deliver the rows in any order, here the copies first
+    def copies_first(df):
+        rows = materialize(df)
+        return materialize(rows.coalesce(1).sortWithinPartitions(rows.fault.desc())) if "fault" in rows.columns else rows
+
+    monkeypatch.setattr(module, "materialize", copies_first)
+    turns = [(i, n, role, text) for i in range(20) for n, role, text in [(0, "user", "Why?"), (0, "user", "Why?"), (1, "assistant", "So.")]]
+    found = repair_summaries(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.duplicate, r.cost, r.audit) for r in found] == [(1, 4, "KDK")] * 20
+
+
 def test_long_conversation_is_repaired_in_parts(spark):
     # one conversation over many tasks: turn 100 is missing, every 50th text breaks off, also the last question
     turns = [(1, n, ("user", "assistant")[n % 2], f"Text {n}" + "." * (n % 50 > 0)) for n in range(3001) if n != 100]
