@@ -50,6 +50,16 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by_date(actions: DataFrame) -> DataFrame:
+    """Deal typed actions to tasks of like size by date and ``piece``, a hash of their session and hour.
+
+    Equal actions meet in one task, and a task holds few dates.  So neither removing
+    repeats nor writing by date takes more memory where the input has larger files.
+    """
+    piece = F.xxhash64("session_id", F.hour("action_time"))
+    return actions.withColumn("piece", piece).repartitionByRange("date", "piece")
+
+
 def date_in_range(start: dt.date, end: dt.date, inclusive: bool, col: str = "date") -> Column:
     """Predicate on the action date. The session jobs exclude both ends,
     the page and area jobs include both."""

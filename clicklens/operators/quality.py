@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import parse_action_time
-from clicklens.operators.actions import ACTION_COLUMNS, normalize_actions
+from clicklens.operators.actions import ACTION_COLUMNS, dealt_by_date, normalize_actions
 
 
 def actions_data_quality(raw: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def repaired_actions(raw: DataFrame) -> DataFrame:
     Loading the same rows again, under whatever date, changes nothing.
     """
     timed = normalize_actions(raw).where("action_time IS NOT NULL")
-    return timed.withColumn("date", F.to_date("action_time")).distinct()
+    # the piece depends on the other columns, so rows differ in these; with it, they are not shuffled again
+    return dealt_by_date(timed.withColumn("date", F.to_date("action_time"))).distinct().drop("piece")
 
 
 def untimed_actions(raw: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def repair_actions(raw_actions: DataFrame, path: str, quarantine_path: str) -> N
     """Write the repaired action table to ``path`` and the rows without a readable time to ``quarantine_path``."""
     raw = _fixed(raw_actions, USER_VISIT_ACTION_SCHEMA)
     untimed_actions(raw).write.mode("overwrite").parquet(quarantine_path)
-    replace_table_by_date(repaired_actions(raw).hint("rebalance", "date"), path)
+    replace_table_by_date(repaired_actions(raw), path)
 
 
 class IncrementalSessions:

@@ -147,3 +147,11 @@ def test_page_and_area_jobs_append(spark, scratch):
     products = products_df(spark, [(7, "mug", '{"product_status": 0}'), (8, "lamp", "{}")])
     top = jobs.run_area_job(spark, acts, cities, products, params, "a1", scratch).collect()
     assert [(r.product_id, r.click_count, r.rn) for r in sorted(top, key=lambda r: r.rn)] == [(8, 4, 1), (7, 1, 2)]
+
+
+def test_repaired_actions_are_shuffled_once(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "replace_table_by_date", lambda df, path: written.append(df))
+    jobs.repair_actions(_raw(spark), f"{scratch}/actions", f"{scratch}/untimed")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
