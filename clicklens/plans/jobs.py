@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import categories as cat
 from clicklens.operators import pages, sessions
-from clicklens.operators.actions import ACTION_COLUMNS, actions_in_range, normalize_actions
+from clicklens.operators.actions import ACTION_COLUMNS, actions_in_range, dealt_by_date, normalize_actions
 from clicklens.operators.areas import area_product_clicks, area_top_products, clicks_with_area, product_clicks
 from clicklens.operators.quality import repaired_actions, untimed_actions
 from clicklens.params import TaskParams
@@ -116,7 +116,8 @@ def run_area_job(
 
 def write_actions(raw_actions: DataFrame, path: str) -> None:
     """Type the raw actions and replace the table at ``path``, partitioned by date."""
-    replace_table_by_date(normalize_actions(_fixed(raw_actions, USER_VISIT_ACTION_SCHEMA)), path)
+    actions = normalize_actions(_fixed(raw_actions, USER_VISIT_ACTION_SCHEMA))
+    replace_table_by_date(dealt_by_date(actions).drop("piece"), path)
 
 
 def load_actions(raw_load: DataFrame, path: str, date: dt.date | None = None) -> None:
@@ -128,7 +129,7 @@ def load_actions(raw_load: DataFrame, path: str, date: dt.date | None = None) ->
     """
     actions = normalize_actions(_fixed(raw_load, USER_VISIT_ACTION_SCHEMA))
     if date is None:
-        replace_dates(actions, path)
+        replace_dates(dealt_by_date(actions).drop("piece"), path)
     else:
         replace_date(actions.where(F.col("date") == F.lit(date)), path, date)
 

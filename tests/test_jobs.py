@@ -155,3 +155,20 @@ def test_repaired_actions_are_shuffled_once(spark, scratch, monkeypatch):
     jobs.repair_actions(_raw(spark), f"{scratch}/actions", f"{scratch}/untimed")
     plan = written[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_a_large_input_file_is_written_by_many_tasks(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "replace_table_by_date", lambda df, path: written.append(df))
+    monkeypatch.setattr(jobs, "replace_dates", lambda df, path: written.append(df))
+    rows = [action(f"s{i}", i, "2026-05-02 9:00:00", 1) for i in range(400)]
+    raw = actions_df(spark, rows).coalesce(1)
+    jobs.write_actions(raw, f"{scratch}/actions")
+    jobs.load_actions(raw, f"{scratch}/actions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which joins tasks with few rows
+    try:
+        for df in written:
+            tasks = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(tasks) == 400 and max(tasks) < 200
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
