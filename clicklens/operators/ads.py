@@ -24,7 +24,7 @@ DEFAULT_BATCH_ORIGIN = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 CLICK_THRESHOLD = 100
 
 # \z, unlike $, does not match before a final line end
-_INT64_TEXT = r"^[+-]?[0-9]+\z"
+_CLICK_LINE = r"^[+-]?[0-9]+ [^ ]+ [^ ]+ [+-]?[0-9]+ [+-]?[0-9]+\z"
 # epoch milliseconds of the years 1 to 9999
 _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -55,12 +55,10 @@ def batch_id(arrival_time: Column, origin: dt.datetime = DEFAULT_BATCH_ORIGIN, s
     return ((delta - F.pmod(delta, F.lit(width))) / width).cast("bigint")
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, " ", -1)
-
-
-def _is_int64(field: Column) -> Column:
-    return field.rlike(_INT64_TEXT) & field.try_cast("bigint").isNotNull()
+def _fields(line: Column) -> list[Column]:
+    """The first five fields of a line, NULL where it has fewer."""
+    fields = F.split(line, " ", -1)
+    return [F.get(fields, F.lit(i)) for i in range(5)]
 
 
 def _event_millis(field: Column) -> Column:
@@ -75,13 +73,10 @@ def valid_line(line: Column) -> Column:
     and 3 are not empty.  NULL is invalid."""
     f = _fields(line)
     ok = (
-        (F.size(f) == 5)
-        & _is_int64(f.getItem(0))
-        & _event_millis(f.getItem(0)).isNotNull()
-        & (f.getItem(1) != "")
-        & (f.getItem(2) != "")
-        & _is_int64(f.getItem(3))
-        & _is_int64(f.getItem(4))
+        line.rlike(_CLICK_LINE)
+        & _event_millis(f[0]).isNotNull()
+        & f[3].try_cast("bigint").isNotNull()
+        & f[4].try_cast("bigint").isNotNull()
     )
     return F.coalesce(ok, F.lit(False))
 
@@ -90,17 +85,30 @@ def parse_ad_clicks(
     log: DataFrame, origin: dt.datetime = DEFAULT_BATCH_ORIGIN, keep_arrival: bool = False
 ) -> DataFrame:
     """Typed clicks of the valid log lines, with batch id and UTC reporting keys."""
+    return _typed(log.where(valid_line(F.col("line"))), origin, ["arrival_time"] if keep_arrival else [])
+
+
+def parsed_log(log: DataFrame, origin: dt.datetime = DEFAULT_BATCH_ORIGIN) -> DataFrame:
+    """Every log record with the columns of ``parse_ad_clicks`` and whether its line is ``valid``.
+
+    Stored, it serves both the clicks and the rejects, and each line is taken apart once.
+    """
+    checked = log.withColumn("valid", valid_line(F.col("line")))
+    typed = _typed(checked, origin, ["arrival_time", "valid", "line"])
+    return typed.withColumn("line", F.when(~F.col("valid"), F.col("line")))  # the rejects alone need it
+
+
+def _typed(log: DataFrame, origin: dt.datetime, kept: list[str]) -> DataFrame:
     f = _fields(F.col("line"))
-    arrival = ["arrival_time"] if keep_arrival else []
-    parsed = log.where(valid_line(F.col("line"))).select(
+    parsed = log.select(
         "record_id",
-        *arrival,
+        *kept,
         batch_id(F.col("arrival_time"), origin).alias("batch_id"),
-        F.timestamp_millis(_event_millis(f.getItem(0))).alias("event_time"),
-        f.getItem(1).alias("province"),
-        f.getItem(2).alias("city"),
-        f.getItem(3).try_cast("bigint").alias("user_id"),
-        f.getItem(4).try_cast("bigint").alias("ad_id"),
+        F.timestamp_millis(_event_millis(f[0])).alias("event_time"),
+        f[1].alias("province"),
+        f[2].alias("city"),
+        f[3].try_cast("bigint").alias("user_id"),
+        f[4].try_cast("bigint").alias("ad_id"),
     )
     return parsed.select(
         "record_id",
@@ -113,7 +121,7 @@ def parse_ad_clicks(
         "city",
         "user_id",
         "ad_id",
-        *arrival,
+        *kept,
     )
 
 

@@ -157,8 +157,9 @@ class AdStreamJob:
         """Apply one micro-batch of raw log records; safe to run again for the same epoch."""
         spark = batch.sparkSession
         t = self.tables
-        batch = batch.persist()
-        clicks = ads.parse_ad_clicks(batch, self.origin).persist()
+        records = ads.parsed_log(batch, self.origin).persist()
+        clicks = records.where("valid").select(*ads.CLICK_COLUMNS)
+        rejects = records.where("NOT valid").select(*REJECT_SCHEMA.names)
         days, buckets = _days(clicks), list(range(BAN_BUCKETS))
 
         known_bans = t["ad_blacklist"].before(spark, epoch_id, buckets).drop("bucket")
@@ -175,7 +176,7 @@ class AdStreamJob:
 
         leaders = self._leaders(added("date", "province", "ad_id"), epoch_id, days)
         writes = [
-            lambda: ads.ad_click_rejects(batch).write.mode("overwrite").parquet(f"{self._rejects}/epoch={epoch_id}"),
+            lambda: rejects.write.mode("overwrite").parquet(f"{self._rejects}/epoch={epoch_id}"),
             lambda: t["ad_blacklist"].write(
                 new_bans.withColumn("bucket", F.pmod("user_id", F.lit(BAN_BUCKETS)).cast("int")), epoch_id, buckets
             ),
@@ -188,7 +189,7 @@ class AdStreamJob:
         with ThreadPoolExecutor(len(writes)) as pool:
             for done in [pool.submit(write) for write in writes]:
                 done.result()
-        for df in (counts, new_bans, clicks, batch):
+        for df in (counts, new_bans, records):
             df.unpersist()
 
     def _leaders(self, clicked: DataFrame, epoch_id: int, days: list[dt.date]) -> DataFrame:

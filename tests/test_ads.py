@@ -283,3 +283,16 @@ def test_lateness_bands(spark):
     clicks = ads.parse_ad_clicks(log_df(spark, rows), keep_arrival=True)
     got = {r.band: (r.click_count, r.max_lateness_ms) for r in ads.ad_click_lateness(clicks).collect()}
     assert got == {"early": (1, -1000), "lt_1s": (1, 0), "lt_1m": (1, 30000), "lt_1h": (1, 3540000), "ge_1h": (1, 3600000)}
+
+
+def test_stream_takes_each_line_apart_once(spark, scratch, monkeypatch):
+    checks, valid_line = [], ads.valid_line
+    monkeypatch.setattr(ads, "valid_line", lambda line: checks.append(line) or valid_line(line))
+    good = f"{_ms(ORIGIN)} P a +1 7"
+    # made-up broken lines: too few and too many fields, empty ones, no numbers, too large, a line end
+    bad = [None, "", "5", "1 P a 1", good + " 8", good + "\n", f"{_ms(ORIGIN)}  a 1 7", "x P a 1 7", "1 P a 9223372036854775808 7", "9" * 18 + " P a 1 7"]
+    job = AdStreamJob(spark, f"{scratch}/ads")
+    job.process_batch(log_df(spark, [(i, ORIGIN, line) for i, line in enumerate([good, *bad])]), 0)
+    assert len(checks) == 1
+    assert {r.record_id: r.line for r in job.read("ad_click_rejects").collect()} == dict(enumerate(bad, 1))
+    assert [tuple(r)[1:] for r in job.read("ad_user_click_count").collect()] == [(1, 7, 1)]
